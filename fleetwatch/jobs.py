@@ -272,9 +272,17 @@ def fit_svm_by_model(spark, data_dir):
 
 
 def fit_svm_large_group_approx(spark, data_dir):
-    """The approximate fit for every model, as used for groups over the exact-path cap."""
+    """The approximate (Nystroem) fit of the hot model, the largest training group.
+
+    In production this path takes every group over the exact-path cap; here
+    the cap is set just under the largest group so that it, and only it,
+    takes the approximate path.
+    """
     train = holdout.holdout_train_set(_dd(spark, data_dir))
-    return svm.fit_svm_by_key(train, ["model"], gamma=HOLDOUT_GAMMA, exact_limit=0)
+    largest = train.groupBy("model").count().agg(F.max("count").alias("m")).first()["m"] or 0
+    fitted = svm.fit_svm_by_key(train, ["model"], gamma=HOLDOUT_GAMMA, exact_limit=max(largest - 1, 0))
+    sizes = train.groupBy("model").count().filter(F.col("count") == largest).select("model")
+    return fitted.join(sizes, fitted["model"].eqNullSafe(sizes["model"]), "left_semi")
 
 
 def fit_linear_svm(spark, data_dir):

@@ -122,7 +122,7 @@ def attribute_null_rates(df: DataFrame, cols=READING_COLUMNS) -> DataFrame:
     wide = df.groupBy("model").agg(*aggs)
     pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
     long = wide.selectExpr("model", "n_rows", f"stack({len(cols)}, {pairs}) as (column_name, n_null)")
-    return long.withColumn("null_share", F.col("n_null") / F.col("n_rows"))
+    return long.select("model", "column_name", "n_rows", "n_null", (F.col("n_null") / F.col("n_rows")).alias("null_share"))
 
 
 def unknown_models(df: DataFrame, models: DataFrame) -> DataFrame:

@@ -131,7 +131,12 @@ def fit_svm_by_key(
 
 
 def fit_svm_nystroem(
-    examples: DataFrame, c: float = DEFAULT_C, gamma: float | None = None, landmarks: int = 500, seed: int = 42
+    examples: DataFrame,
+    c: float = DEFAULT_C,
+    gamma: float | None = None,
+    landmarks: int = 500,
+    seed: int = 42,
+    max_iter: int = 50,
 ) -> DataFrame:
     """Approximate RBF C-SVC for one large group, as one classifier row.
 
@@ -145,7 +150,7 @@ def fit_svm_nystroem(
     from pyspark.ml.functions import array_to_vector
 
     ship_package(examples.sparkSession)
-    data = examples.select("label", "features")
+    data = examples.select("label", "features").persist()
     cand = data.withColumn("__h", uniform(seed, F.to_json(F.col("features")))).orderBy("__h").limit(landmarks)
     land = np.array([np.asarray(r["features"], dtype=float) for r in cand.collect()])
     n_train = data.count()
@@ -174,8 +179,9 @@ def fit_svm_nystroem(
     phi = data.mapInPandas(to_phi, "label double, phi array<double>").select(
         "label", array_to_vector("phi").alias("phi")
     )
-    svc = LinearSVC(featuresCol="phi", labelCol="label", regParam=1.0 / (c * n_train), standardization=False, maxIter=200, tol=1e-6)
+    svc = LinearSVC(featuresCol="phi", labelCol="label", regParam=1.0 / (c * n_train), standardization=False, maxIter=max_iter, tol=1e-6)
     model = svc.fit(phi)
+    data.unpersist()
     w = np.asarray(model.coefficients.toArray())
     coef = proj @ w
     support = [{"coef": float(a), "vector": [float(t) for t in v]} for a, v in zip(coef, land)]
@@ -276,7 +282,7 @@ def score(rows: DataFrame, classifiers: DataFrame, keys: Sequence[str], null_saf
     return j.withColumn("decision", dv).withColumn("prediction", (F.col("decision") > 0).cast("int")).drop(*extra)
 
 
-def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 500) -> DataFrame:
+def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 100) -> DataFrame:
     """Fleet-wide linear SVM: hinge loss plus ``lambda/2 ||w||^2``, ``lambda = 1/(C n)``.
 
     Spark's ``LinearSVC`` with ``standardization=False`` penalizes the
@@ -293,7 +299,7 @@ def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 50
     schema = "weights array<double>, intercept double, n_train bigint"
     if n == 0:
         return spark.createDataFrame([], schema)
-    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter, tol=1e-9)
+    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter, tol=1e-6)
     model = svc.fit(data)
     data.unpersist()
     w = [float(t) for t in model.coefficients.toArray()]
