@@ -272,10 +272,14 @@ def score(rows: DataFrame, classifiers: DataFrame, keys: Sequence[str], null_saf
     """Add ``decision`` and ``prediction`` to rows carrying a ``features`` vector.
 
     ``classifiers`` may hold ``center`` and ``scale``; then features are
-    standardized first.
+    standardized first. A classifier table under the broadcast limit is
+    scored in Arrow batches; a larger one through the salted join and the
+    SQL expression.
     """
+    if support_bytes(classifiers) <= BROADCAST_LIMIT_BYTES:
+        return score_arrow(rows, classifiers, keys)
     cols = classifiers.columns
-    j = attach_classifiers(rows, classifiers, keys, null_safe)
+    j = attach_classifiers(rows, classifiers, keys, null_safe, broadcast_limit=-1)
     z = standardize(F.col("features"), F.col("center"), F.col("scale")) if "center" in cols else F.col("features")
     dv = decision(z, F.col("gamma"), F.col("bias"), F.col("support"))
     extra = [c for c in cols if c not in keys]
@@ -304,3 +308,105 @@ def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 10
     data.unpersist()
     w = [float(t) for t in model.coefficients.toArray()]
     return spark.createDataFrame([(w, float(model.intercept), n)], schema)
+
+
+def collect_classifiers(classifiers: DataFrame, keys: Sequence[str], names_col: str | None = None) -> dict:
+    """Classifier rows as NumPy arrays keyed by the key tuple, for a broadcast.
+
+    Callers check ``support_bytes`` first; the table is a model or day
+    catalogue, far smaller than the rows it scores.
+    """
+    out = {}
+    for r in classifiers.collect():
+        d = r.asDict()
+        sup = d.get("support") or []
+        vecs = np.array([s["vector"] for s in sup], dtype=float) if sup else np.zeros((0, 0))
+        out[tuple(d[k] for k in keys)] = {
+            "id": d.get("classifier_id"),
+            "names": list(d[names_col]) if names_col else None,
+            "center": None if d.get("center") is None else np.asarray(d["center"], dtype=float),
+            "scale": None if d.get("scale") is None else np.asarray(d["scale"], dtype=float),
+            "gamma": float(d["gamma"]),
+            "bias": float(d["bias"]),
+            "coef": np.array([s["coef"] for s in sup], dtype=float),
+            "vectors": vecs,
+        }
+    return out
+
+
+def decision_batch(x: np.ndarray, clf: dict, block: int = 2048) -> np.ndarray:
+    """Decision values of rows ``x`` under one collected classifier."""
+    z = x if clf["center"] is None else (x - clf["center"]) / clf["scale"]
+    out = np.full(len(z), clf["bias"])
+    v = clf["vectors"]
+    if len(v) == 0:
+        return out
+    for s in range(0, len(z), block):
+        zz = z[s : s + block]
+        d = ((zz[:, None, :] - v[None, :, :]) ** 2).sum(axis=2)
+        out[s : s + block] += np.exp(-clf["gamma"] * d) @ clf["coef"]
+    return out
+
+
+def score_arrow(
+    rows: DataFrame,
+    classifiers: DataFrame,
+    keys: Sequence[str],
+    input_columns: Sequence[str] | None = None,
+    names_col: str | None = None,
+    preset: Sequence[str] | None = None,
+    with_id: bool = False,
+) -> DataFrame:
+    """Score rows in Arrow batches against a broadcast classifier table.
+
+    The input vector is either the rows' ``features`` array (positions
+    looked up by name in ``preset`` when classifiers list names) or, with
+    ``input_columns``, the row columns each classifier lists in
+    ``names_col``. Rows whose key has no classifier are dropped, with null
+    keys matching null keys.
+    """
+    from pyspark.sql.types import IntegerType as _Int
+
+    keys = list(keys)
+    spark = rows.sparkSession
+    ship_package(spark)
+    table = collect_classifiers(classifiers, keys, names_col)
+    bc = spark.sparkContext.broadcast(table)
+    fields = list(rows.schema.fields)
+    if with_id:
+        fields.append(StructField("classifier_id", LongType()))
+    fields += [StructField("decision", DoubleType()), StructField("prediction", _Int())]
+    schema = StructType(fields)
+    pos = {n: i for i, n in enumerate(preset)} if preset else None
+    cols_in = list(input_columns) if input_columns else None
+
+    def run(batches):
+        tab = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gk = pdf[keys].astype(object).where(pdf[keys].notna(), None).apply(tuple, axis=1)
+            keep = gk.map(lambda g: g in tab).to_numpy()
+            pdf, gk = pdf[keep].reset_index(drop=True), gk[keep].reset_index(drop=True)
+            if pdf.empty:
+                continue
+            dec = np.zeros(len(pdf))
+            ids = np.zeros(len(pdf), dtype=np.int64)
+            for g, idx in gk.groupby(gk).groups.items():
+                clf = tab[g]
+                idx = np.asarray(idx)
+                if cols_in is not None:
+                    x = pdf.loc[idx, clf["names"]].to_numpy(dtype=float)
+                else:
+                    x = np.array([np.asarray(v, dtype=float) for v in pdf.loc[idx, "features"]])
+                    if clf["names"] is not None and pos is not None:
+                        x = x[:, [pos[n] for n in clf["names"]]]
+                dec[idx] = decision_batch(x, clf)
+                ids[idx] = clf["id"] if clf["id"] is not None else 0
+            if with_id:
+                pdf["classifier_id"] = ids
+            pdf["decision"] = dec
+            pdf["prediction"] = (dec > 0).astype(np.int32)
+            yield pdf
+
+    return rows.mapInPandas(run, schema)
