@@ -176,11 +176,12 @@ def fit_svm_nystroem(
             phi = k @ proj_
             yield pd.DataFrame({"label": pdf["label"].astype(float), "phi": list(phi)})
 
-    phi = data.mapInPandas(to_phi, "label double, phi array<double>").select(
+    phi = _sized(data, n_train).mapInPandas(to_phi, "label double, phi array<double>").select(
         "label", array_to_vector("phi").alias("phi")
-    )
+    ).persist()
     svc = LinearSVC(featuresCol="phi", labelCol="label", regParam=1.0 / (c * n_train), standardization=False, maxIter=max_iter, tol=1e-6)
     model = svc.fit(phi)
+    phi.unpersist()
     data.unpersist()
     w = np.asarray(model.coefficients.toArray())
     coef = proj @ w
@@ -286,7 +287,20 @@ def score(rows: DataFrame, classifiers: DataFrame, keys: Sequence[str], null_saf
     return j.withColumn("decision", dv).withColumn("prediction", (F.col("decision") > 0).cast("int")).drop(*extra)
 
 
-def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 100) -> DataFrame:
+EXAMPLES_PER_PARTITION = 200_000
+
+
+def _sized(df: DataFrame, n: int) -> DataFrame:
+    """About ``EXAMPLES_PER_PARTITION`` rows per partition for iterative fits.
+
+    Each optimizer step is a job over every partition, so small inputs run
+    in few tasks while large ones keep their parallelism.
+    """
+    want = max(1, n // EXAMPLES_PER_PARTITION + 1)
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
+def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 300) -> DataFrame:
     """Fleet-wide linear SVM: hinge loss plus ``lambda/2 ||w||^2``, ``lambda = 1/(C n)``.
 
     Spark's ``LinearSVC`` with ``standardization=False`` penalizes the
@@ -297,13 +311,13 @@ def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 10
     from pyspark.ml.functions import array_to_vector
 
     data = examples.select(F.col("label").cast("double").alias("label"), array_to_vector("features").alias("fv"))
-    data = data.persist()
     n = data.count()
+    data = _sized(data, n).persist()
     spark = examples.sparkSession
     schema = "weights array<double>, intercept double, n_train bigint"
     if n == 0:
         return spark.createDataFrame([], schema)
-    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter, tol=1e-6)
+    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter, tol=1e-9)
     model = svc.fit(data)
     data.unpersist()
     w = [float(t) for t in model.coefficients.toArray()]
