@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatch.session import cut_lineage
 from fleetwatch import session
 from fleetwatch.operators import cohorts, features, quality, sampling, svm, windows
 from fleetwatch.plans import fleet, holdout, rolling, scoring
@@ -362,7 +363,7 @@ def rolling_train_set(spark, data_dir):
 def fit_svm_by_day(spark, data_dir):
     session.shared_dir(spark)
     df = _dd(spark, data_dir)
-    train = rolling.rolling_examples(rolling.window_rows(df)).checkpoint(eager=True)
+    train = cut_lineage(rolling.rolling_examples(rolling.window_rows(df)))
     return rolling.fit_by_day(train, windows.eligible_days(df, 7))
 
 

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.session import cut_lineage
 from fleetwatch.functions.keys import ordered_drive_window
 from fleetwatch.operators.cohorts import with_drive_label
 from fleetwatch.operators.features import feature_vector, fill_missing
@@ -141,7 +142,7 @@ def evaluate_by(
     train = train.join(paired, on, "left_semi")
     if standardize:
         train, test = _with_standardized(train, test, keys)
-    classifiers = fit_svm_by_key(train, keys, c=c, gamma=gamma).checkpoint(eager=True)
+    classifiers = cut_lineage(fit_svm_by_key(train, keys, c=c, gamma=gamma))
     scored = score(test, classifiers, keys, null_safe=True)
     return confusion_counts(scored, keys)
 

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.session import cut_lineage
 from fleetwatch.operators.features import feature_vector, fill_missing, first_differences
 from fleetwatch.operators.kmeans import cluster_by_group
 from fleetwatch.operators.metrics import confusion_counts, detection_rates, total_counts
@@ -135,9 +136,9 @@ def backtest(
 ) -> DataFrame:
     """Per eligible day: tp, n_failed, fp, n_good, n_good_samples, n_failed_samples."""
     windows = windows if windows is not None else window_rows(df, days, keys)
-    train = rolling_examples(windows, fraction, seed, keys).checkpoint(eager=True)
-    elig = eligible_days(df, days).checkpoint(eager=True)
-    classifiers = fit_by_day(train, elig, c).checkpoint(eager=True)
+    train = cut_lineage(rolling_examples(windows, fraction, seed, keys))
+    elig = cut_lineage(eligible_days(df, days))
+    classifiers = cut_lineage(fit_by_day(train, elig, c))
     test = rolling_test_set(df, days, horizon, keys)
     scored = score(test, classifiers, ["day"], null_safe=False)
     counts = confusion_counts(scored, ["day"])
@@ -158,7 +159,7 @@ def fraction_sweep(df: DataFrame, fractions: Sequence[float] = (0.25, 0.5, 1.0),
     The window rows are computed once and checkpointed, then reused by every
     fraction.
     """
-    windows = window_rows(df, days).checkpoint(eager=True)
+    windows = cut_lineage(window_rows(df, days))
     spark = df.sparkSession
     parts = []
     for f in fractions:
@@ -167,7 +168,7 @@ def fraction_sweep(df: DataFrame, fractions: Sequence[float] = (0.25, 0.5, 1.0),
             F.sum("n_failed_samples").cast("bigint").alias("n_failed_samples"),
             *[F.coalesce(F.sum(ccol), F.lit(0)).cast("bigint").alias(ccol) for ccol in ["tp", "n_failed", "fp", "n_good"]],
         ).withColumn("fraction", F.lit(float(f)))
-        parts.append(tot.checkpoint(eager=True))
+        parts.append(cut_lineage(tot))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

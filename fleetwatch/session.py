@@ -67,3 +67,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    A reliable checkpoint of an unpersisted plan evaluates it twice (once
+    for the action, once more to write the files), so it is persisted for
+    the duration of the write. The result survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
