@@ -223,6 +223,11 @@ def decision(z: Column, gamma: Column, bias: Column, support: Column) -> Column:
     return bias + F.coalesce(total, F.lit(0.0))
 
 
+def prediction_of(dv: Column) -> Column:
+    """1 when the decision value is above 0; a null decision predicts good."""
+    return F.coalesce(dv > 0, F.lit(False)).cast("int")
+
+
 def support_bytes(classifiers: DataFrame) -> int:
     """Measured size of the classifiers' support vectors, for the broadcast check."""
     row = classifiers.select(
@@ -284,7 +289,7 @@ def score(rows: DataFrame, classifiers: DataFrame, keys: Sequence[str], null_saf
     z = standardize(F.col("features"), F.col("center"), F.col("scale")) if "center" in cols else F.col("features")
     dv = decision(z, F.col("gamma"), F.col("bias"), F.col("support"))
     extra = [c for c in cols if c not in keys]
-    return j.withColumn("decision", dv).withColumn("prediction", (F.col("decision") > 0).cast("int")).drop(*extra)
+    return j.withColumn("decision", dv).withColumn("prediction", prediction_of(F.col("decision"))).drop(*extra)
 
 
 EXAMPLES_PER_PARTITION = 200_000
@@ -349,7 +354,13 @@ def collect_classifiers(classifiers: DataFrame, keys: Sequence[str], names_col:
 
 
 def decision_batch(x: np.ndarray, clf: dict, block: int = 2048) -> np.ndarray:
-    """Decision values of rows ``x`` under one collected classifier."""
+    """Decision values of rows ``x`` under one collected classifier.
+
+    A classifier with a center but no scale cannot standardize its input;
+    its decisions are NaN (null in the output) and predict good.
+    """
+    if clf["center"] is not None and clf["scale"] is None:
+        return np.full(len(x), np.nan)
     z = x if clf["center"] is None else (x - clf["center"]) / clf["scale"]
     out = np.full(len(z), clf["bias"])
     v = clf["vectors"]
@@ -419,8 +430,8 @@ def score_arrow(
                 ids[idx] = clf["id"] if clf["id"] is not None else 0
             if with_id:
                 pdf["classifier_id"] = ids
-            pdf["decision"] = dec
-            pdf["prediction"] = (dec > 0).astype(np.int32)
+            pdf["decision"] = pd.array(np.where(np.isnan(dec), None, dec), dtype="Float64")
+            pdf["prediction"] = (np.nan_to_num(dec, nan=0.0) > 0).astype(np.int32)
             yield pdf
 
     return rows.mapInPandas(run, schema)

@@ -16,8 +16,8 @@ j AS (
          list_transform(c.features, lambda n: t.features[list_position(['smart_1_normalized', 'smart_5_raw', 'smart_187_normalized', 'smart_188_raw', 'smart_197_normalized', 'smart_198_raw', 'del_smart_1_normalized', 'del_smart_5_raw', 'del_smart_187_normalized', 'del_smart_188_raw', 'del_smart_197_normalized', 'del_smart_198_raw'], n)]) AS x
   FROM test t JOIN svm_classifiers c ON c.scope = 'day' AND c.day = t.day
 ),
-z AS (SELECT *, CASE WHEN center IS NULL THEN x ELSE list_transform(range(1, len(x) + 1), lambda i: (x[i] - center[i]) / scale[i]) END AS z FROM j),
-s AS (SELECT day, label, CASE WHEN bias + COALESCE(list_sum(list_transform(support, lambda s: s.coef * exp(-gamma * list_sum(list_transform(range(1, len(z) + 1), lambda i: (s.vector[i] - z[i]) * (s.vector[i] - z[i])))))), 0) > 0 THEN 1 ELSE 0 END AS prediction FROM z),
+z AS (SELECT *, CASE WHEN center IS NULL THEN x WHEN scale IS NULL THEN NULL ELSE list_transform(range(1, len(x) + 1), lambda i: (x[i] - center[i]) / scale[i]) END AS z FROM j),
+s AS (SELECT day, label, CASE WHEN CASE WHEN z IS NULL THEN NULL ELSE bias + COALESCE(list_sum(list_transform(support, lambda s: s.coef * exp(-gamma * list_sum(list_transform(range(1, len(z) + 1), lambda i: (s.vector[i] - z[i]) * (s.vector[i] - z[i])))))), 0) END > 0 THEN 1 ELSE 0 END AS prediction FROM z),
 c AS (
   SELECT day,
          CAST(COUNT(CASE WHEN label = 1 AND prediction = 1 THEN 1 END) AS BIGINT) AS tp,
