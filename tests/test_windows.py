@@ -9,7 +9,8 @@ from fleetwatch.operators import features, windows
 from fleetwatch.plans import rolling
 from fleetwatch.schema import DRIVE_DAYS_SCHEMA, ROLLING_ATTRIBUTES
 
-ROWS = [  # day, serial, model, failure, smart_5_raw
+# Made-up reports for the test: day, serial, model, failure, smart_5_raw.
+ROWS = [
     (1, "A", "M1", 0, 5), (2, "A", "M1", 0, None), (5, "A", "M1", 0, 7), (9, "A", "M1", 1, 12),
     (1, "A", "M2", 0, 1), (9, "A", "M2", 0, 1),
     (2, "B", "M1", 0, 3), (10, "B", "M1", 0, 4), (20, "B", "M1", 0, 4),
