@@ -217,12 +217,24 @@ def daily_feature_table(spark, data_dir):
 # Raw report files --------------------------------------------------------
 
 
+def ingest_reports(spark, data_dir: str, output_dir: str) -> tuple[str, str]:
+    """Parse the report files into ``output_dir/telemetry`` and quarantine refused lines.
+
+    Both tables are replaced, so a rerun over the same files gives the same tables.
+    """
+    telemetry, quarantine = os.path.join(output_dir, "telemetry"), os.path.join(output_dir, "quarantine")
+    report_files.ingest_report_lines(tables.report_lines(spark, data_dir), telemetry, quarantine, mode="overwrite")
+    return telemetry, quarantine
+
+
 def parse_report_lines(spark, data_dir):
-    return report_files.parse_report_lines(tables.report_lines(spark, data_dir))
+    telemetry, _ = ingest_reports(spark, data_dir, session.new_run_dir(spark, "report-ingest"))
+    return spark.read.parquet(telemetry)
 
 
 def rejected_report_lines(spark, data_dir):
-    return report_files.rejected_report_lines(tables.report_lines(spark, data_dir))
+    _, quarantine = ingest_reports(spark, data_dir, session.new_run_dir(spark, "report-ingest"))
+    return spark.read.parquet(quarantine)
 
 
 # Splits and samples ------------------------------------------------------
