@@ -9,10 +9,39 @@ from fleetwatch.llm.decontamination import find_benchmark_words, hit_words, is_c
 from fleetwatch.llm.language_id import identify_language
 from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.secret_ledger import BASE_KINDS, SecretLedger, span_list
+from fleetwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from fleetwatch.llm.warc import read_warc, write_warc
 from fleetwatch.session import new_run_dir
 from fleetwatch.sources.tables import read_table
 
 
+URL_RULES = [
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+]
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, storing repeated contents once, and read the archives back."""
+    archives = write_warc(read_table(spark, data_dir, "pages"), new_run_dir(spark, "warc"))
+    return read_warc(archives, payload=False).select(
+        F.expr("cast(nullif(record_id, '') as bigint)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+        "target_uri",
+    )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules, else by its host's trust in the link graph."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     return mix_sources(read_table(spark, data_dir, "documents"))
