@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.decontamination import find_benchmark_words, hit_words, is_contaminated
+from fleetwatch.llm.jaccard_join import similar_documents
 from fleetwatch.llm.language_id import identify_language
 from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.secret_ledger import BASE_KINDS, SecretLedger, span_list
 from fleetwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from fleetwatch.llm.vector_join import near_vectors
 from fleetwatch.llm.warc import read_warc, write_warc
 from fleetwatch.session import new_run_dir
 from fleetwatch.sources.tables import read_table
@@ -60,6 +62,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that links of cosine 0.95 or more hold together."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their shingles of 4 words."""
+    return similar_documents(read_table(spark, data_dir, "documents"), length=4, percent=85)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled documents outside a fifth held out."""
     docs = read_table(spark, data_dir, "documents")

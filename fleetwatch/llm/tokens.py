@@ -56,11 +56,12 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``size`` bytes, or one longer row."""
+    """Ranges of fewer than 2^16 rows that hold about ``size`` bytes, or one longer row."""
     a, n = 0, len(offsets) - 1
     while a < n:
         b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, side="right")) - 1)
-        yield a, min(b, n)
+        b = min(b, n, a + 0xFFFF)
+        yield a, b
         a = b
 
 
