@@ -130,10 +130,11 @@ class _Member:
 
     def fill(self) -> bool:
         """Decode some more; False at the end of the member."""
-        piece = b"" if self.z.eof else self.window.read(self.at, 1 << 14)
+        if self.z.eof or not (piece := self.window.read(self.at, 1 << 14)):
+            return False
         self.ready += self.z.decompress(piece)
         self.at += len(piece) - len(self.z.unused_data)
-        return bool(piece)
+        return True
 
     def head(self) -> dict[str, str] | None:
         """The WARC header, or None if none starts here."""
