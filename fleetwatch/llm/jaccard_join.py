@@ -5,9 +5,10 @@ shingles. If the shingles are dealt into more than k partitions by their hash,
 two such sets agree on a whole partition. So the content of each partition is a
 signature, and only sets that share a signature are compared.
 
-Groups of near copies are never paired off in full. Each set is first compared
-with one other set of its buckets; what these links do not already join is then
-compared pair by pair.
+Sets that share a signature gather around the bucket's least set. Such a group is
+dealt into tiles of bounded size, a tile compares its sets at once through their
+common shingles, and it returns no more links than it has sets, enough to hold
+together whatever is similar.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.buckets import SIGNED, combined, shared_buckets
 from fleetwatch.llm.components import components
 from fleetwatch.llm.storage import written
 from fleetwatch.llm.tokens import SPACED, mix, windows, words
 from fleetwatch.session import ship_package
 
+#: Sets on each side of a tile.
+TILE_SETS = 512
 _LOW = np.uint64(16)
 
 
@@ -130,12 +134,7 @@ def _describe(length: int):
 
 
 def _sign(length: int, percent: int):
-    """Arrow function from texts to ``(sig, name, salt)``, combined by batch.
-
-    If several sets of a batch share a signature, they are spread by a salt, as
-    their bucket is known to count; one of them also stands for the bucket where
-    all batches meet. So no task gets more of a bucket than one row a batch.
-    """
+    """Arrow function from texts to the signatures of their sets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,41 +145,44 @@ def _sign(length: int, percent: int):
                 names.append(set_names(sizes, shingles)[0][row])
             if not sigs:
                 continue
-            sig, name = np.concatenate(sigs), np.concatenate(names)
-            order = np.lexsort((name, sig))
-            sig, name = sig[order], name[order]
-            new = np.ones(len(sig), bool)
-            new[1:] = (sig[1:] != sig[:-1]) | (name[1:] != name[:-1])
-            sig, name = sig[new], name[new]
-            first = np.ones(len(sig), bool)
-            first[1:] = sig[1:] != sig[:-1]
-            shared = ~first
-            shared[:-1] |= ~first[1:]
-            salt = np.concatenate((np.zeros(int(first.sum()), np.int32), 1 + (name[shared] % np.uint64(1 << 20)).astype(np.int32)))
-            sig, name = np.concatenate((sig[first], sig[shared])), np.concatenate((name[first], name[shared]))
-            for i in range(0, len(sig), 1 << 18):
-                part = slice(i, i + (1 << 18))
-                yield pa.RecordBatch.from_arrays([pa.array(sig[part].view(np.int64)), pa.array(name[part].view(np.int64)), pa.array(salt[part])], ["sig", "name", "salt"])
+            yield from combined(np.concatenate(sigs), np.concatenate(names))
 
     return sign
 
 
-def _compare(length: int, percent: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for side in ("text_a", "text_b"):
-                sets = []
-                for _, sizes, shingles in shingle_sets(batch.column(side), length):
-                    sets += np.split(shingles, np.cumsum(sizes)[:-1])
-                sides.append(sets)
-            alike = []
-            for x, y in zip(*sides):
-                common = len(np.intersect1d(x, y))
-                alike.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    return compare
+def _link_tile(length: int, percent: int):
+    """Arrow function over one tile: star links that join all sets similar to each other."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("side", "ascending"), ("id", "ascending")]).combine_chunks()
+        parts = [(sizes, shingles) for _, sizes, shingles in shingle_sets(tile.column("text").combine_chunks(), length)]
+        size = np.concatenate([x for x, _ in parts])
+        shingle = np.concatenate([x for _, x in parts])
+        end = np.cumsum(size)
+        split = int(np.searchsorted(tile.column("side").to_numpy(), 1))
+        alone = tile.column("alone")[0].as_py()
+        left, first = (len(size), 0) if alone else (split, split)
+        # The right side's shingles in order, with their owners.
+        start = int(end[first - 1]) if first else 0
+        owner = np.repeat(np.arange(first, len(size)), size[first:])
+        order = np.argsort(shingle[start:], kind="stable")
+        known, owner = shingle[start:][order], owner[order]
+        label = np.arange(len(size))
+        for i in range(left if len(known) else 0):
+            own = shingle[end[i] - size[i] : end[i]]
+            low, high = np.searchsorted(known, own), np.searchsorted(known, own, side="right")
+            n = high - low
+            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+            common = np.bincount(owner[at], minlength=len(size))
+            alike = np.flatnonzero((common > 0) & (100 * common >= percent * (size[i] + size - common)))
+            around = np.unique(np.append(label[alike], label[i]))
+            if len(around) > 1:
+                label[np.isin(label, around)] = around[0]
+        moved = np.flatnonzero(label != np.arange(len(size)))
+        ids = tile.column("id")
+        return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(label[moved]))})
+
+    return link
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
@@ -202,36 +204,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = written(d.mapInArrow(_describe(length), f"id {kind}, n bigint, name bigint, name2 bigint"), "shingle-sets")
     classes = written(sets.where("n > 0 and id is not null").groupBy("name", "name2").agg(F.min("id").alias("id"), F.first("n").alias("n")), "set-classes")
 
-    bucket = Window.partitionBy("sig", "salt")
-    signed = d.where("id is not null").select("text").mapInArrow(_sign(length, percent), "sig bigint, name bigint, salt int")
-    shared = signed.withColumn("several", (F.col("salt") > 0) | (F.min("name").over(bucket) != F.max("name").over(bucket))).where("several")
-    buckets = written(shared.select("sig", "name").join(classes.select("name", "id", "n"), "name").select("sig", "id", "n"), "set-buckets")
-
-    texts = d.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    texts = written(texts, "bucket-texts")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` that are similar enough."""
-        a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(length, percent), f"a {kind}, b {kind}")
-
-    # Each set with the least of the bucket-mates that leads most of its buckets.
-    heads = buckets.groupBy("sig").agg(F.min("id").alias("b"))
-    led = buckets.join(heads, "sig").where("id <> b").groupBy("id", "b").count()
-    best = led.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    found = written(links(best), "set-links")
-    joined = components(found, "a", "b")
-
-    # All pairs that share a bucket and are not joined yet.
-    member = buckets.join(joined, F.col("id") == F.col("node"), "left").select("sig", "id", "n", F.coalesce("component", "id").alias("component"))
-    open_buckets = member.groupBy("sig").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("sig")
-    member = written(member.join(open_buckets, "sig").distinct(), "open-buckets")
-    x = member.select("sig", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    y = member.select("sig", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    near_size = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
-    rest = written(x.join(y, "sig").where(near_size).select("a", "b").distinct(), "open-pairs")
-    joined = components(found.union(links(rest)), "a", "b")
+    signed = d.where("id is not null").select("text").mapInArrow(_sign(length, percent), SIGNED)
+    shared = written(shared_buckets(signed), "set-buckets")
+
+    # Every two sets of a bucket meet in the group of the bucket's least set.
+    heads = shared.groupBy("sig").agg(F.min("name").alias("head"))
+    groups = shared.join(heads, "sig").select("head", "name").distinct().join(classes.select("name", "id"), "name").select("head", "id")
+    groups = written(groups, "set-groups")
+    blocks = groups.groupBy("head").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
+    placed = groups.join(blocks, "head").select("head", "id", "blocks", block)
+    tile = lambda k: F.struct(F.least("block", k).alias("x"), F.greatest("block", k).alias("y"), (F.col("block") > k).cast("int").alias("side"), (F.col("block") == k).alias("alone"))
+    placed = placed.select("head", "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), tile)).alias("t"))
+    tiles = placed.join(d, "id").select("head", "t.*", "id", "text")
+    links = tiles.groupBy("head", "x", "y").applyInArrow(_link_tile(length, percent), f"a {kind}, b {kind}")
+    joined = components(links, "a", "b")
 
     by_class = classes.join(joined, F.col("id") == F.col("node"), "left").select("name", "name2", F.coalesce("component", "id").alias("component"))
     out = sets.join(by_class, ["name", "name2"], "left")
