@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.decontamination import find_benchmark_words, hit_words, is_contaminated
 from fleetwatch.llm.jaccard_join import similar_documents
 from fleetwatch.llm.language_id import identify_language
+from fleetwatch.llm.line_dedup import without_repeated_lines
 from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.secret_ledger import BASE_KINDS, SecretLedger, span_list
+from fleetwatch.llm.substring_dedup import without_repeated_strings
 from fleetwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from fleetwatch.llm.vector_join import near_vectors
 from fleetwatch.llm.warc import read_warc, write_warc
@@ -62,6 +64,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has."""
+    return without_repeated_strings(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings that links of cosine 0.95 or more hold together."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
