@@ -316,6 +316,13 @@ def holdout_by_vendor(spark, data_dir):
     return holdout.holdout_by_key(ex, ["vendor"], gamma=HOLDOUT_GAMMA)
 
 
+def holdout_by_capacity(spark, data_dir):
+    """The holdout study with one classifier per capacity class of the model catalogue."""
+    capacity = tables.drive_models(spark, data_dir).select("model", F.col("capacity_bytes").alias("class_bytes"))
+    ex = _examples(spark, data_dir).join(capacity, "model").drop("capacity_bytes").withColumnRenamed("class_bytes", "capacity_bytes")
+    return holdout.holdout_by_key(ex, ["capacity_bytes"], gamma=HOLDOUT_GAMMA)
+
+
 def holdout_fleet_wide(spark, data_dir):
     ex = holdout.fleet_wide_examples(_examples(spark, data_dir))
     return holdout.holdout_totals(ex, ["fleet"], gamma=HOLDOUT_GAMMA)
@@ -379,13 +386,13 @@ def fit_svm_by_day(spark, data_dir):
     return rolling.fit_by_day(train, windows.eligible_days(df, 7))
 
 
-def run_rolling_backtest(spark, input_path: str, output_dir: str, fraction: float = 1.0) -> DataFrame:
+def run_rolling_backtest(spark, input_path: str, output_dir: str, fraction: float = 1.0, resume: bool = False) -> DataFrame:
     """Run the walk-forward study and write one CSV line per day.
 
-    Finished days are written under ``output_dir/days`` one partition per
-    day, and the headerless CSV ``output_dir/backtest.csv`` (day, tp,
-    n_failed, fp, n_good, ascending) is rebuilt from them. A restarted run
-    finds the days already written and computes only the rest.
+    Days are written under ``output_dir/days``, one partition per day, and the
+    headerless CSV ``output_dir/backtest.csv`` (day, tp, n_failed, fp, n_good,
+    ascending) is rebuilt from them. A fresh run replaces both. With ``resume``, days
+    that an earlier run finished are kept, and only the rest is trained and scored.
     """
     from fleetwatch.schema import DRIVE_DAYS_SCHEMA
     from fleetwatch.sources.report_files import write_backtest_csv
@@ -393,18 +400,15 @@ def run_rolling_backtest(spark, input_path: str, output_dir: str, fraction: floa
     session.shared_dir(spark)
     df = spark.read.schema(DRIVE_DAYS_SCHEMA).parquet(input_path)
     days_path = os.path.join(output_dir, "days")
-    try:
-        done = spark.read.parquet(days_path).select("day").distinct()
-    except AnalysisException:
-        done = None
-    result = rolling.backtest(df, fraction=fraction)
-    todo = result if done is None else result.join(done, "day", "left_anti")
-    (
-        todo.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(days_path)
-    )
+    done = None
+    if resume:
+        try:
+            done = cut_lineage(spark.read.parquet(days_path).select("day").distinct())
+        except AnalysisException:
+            pass
+    result = rolling.backtest(df, fraction=fraction, done=done)
+    mode = "overwrite" if done is None else "append"
+    result.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("day").parquet(days_path)
     stats = spark.read.parquet(days_path)
     write_backtest_csv(stats, os.path.join(output_dir, "backtest.csv"))
     return stats.select("day", "tp", "n_failed", "fp", "n_good", "n_good_samples", "n_failed_samples")

@@ -133,11 +133,19 @@ def backtest(
     c: float = DEFAULT_C,
     keys=DRIVE_KEY,
     windows: DataFrame | None = None,
+    done: DataFrame | None = None,
 ) -> DataFrame:
-    """Per eligible day: tp, n_failed, fp, n_good, n_good_samples, n_failed_samples."""
+    """Per eligible day: tp, n_failed, fp, n_good, n_good_samples, n_failed_samples.
+
+    Days in the table ``done`` are left out before anything is trained for them.
+    """
     windows = windows if windows is not None else window_rows(df, days, keys)
+    elig = eligible_days(df, days)
+    if done is not None:
+        elig = elig.join(done, "day", "left_anti")
+        windows = windows.join(done, "day", "left_anti")
+    elig = cut_lineage(elig)
     train = cut_lineage(rolling_examples(windows, fraction, seed, keys))
-    elig = cut_lineage(eligible_days(df, days))
     classifiers = cut_lineage(fit_by_day(train, elig, c))
     test = rolling_test_set(df, days, horizon, keys)
     scored = score(test, classifiers, ["day"], null_safe=False)
