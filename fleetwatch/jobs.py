@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetwatch.session import cut_lineage
 from fleetwatch import session
 from fleetwatch.operators import cohorts, features, quality, sampling, svm, windows
+from fleetwatch.operators.linear_svm import fit_linear_svms
 from fleetwatch.plans import fleet, holdout, rolling, scoring
 from fleetwatch.schema import DRIVE_DAYS_COLUMNS, HOLDOUT_FEATURES, HOLDOUT_IDS, ROLLING_ATTRIBUTES
 from fleetwatch.sources import report_files, tables
@@ -285,21 +286,24 @@ def fit_svm_by_model(spark, data_dir):
 
 
 def fit_svm_large_group_approx(spark, data_dir):
-    """The approximate (Nystroem) fit of the hot model, the largest training group.
-
-    In production this path takes every group over the exact-path cap; here
-    the cap is set just under the largest group so that it, and only it,
-    takes the approximate path.
-    """
-    train = holdout.holdout_train_set(_dd(spark, data_dir))
-    largest = train.groupBy("model").count().agg(F.max("count").alias("m")).first()["m"] or 0
-    fitted = svm.fit_svm_by_key(train, ["model"], gamma=HOLDOUT_GAMMA, exact_limit=max(largest - 1, 0))
-    sizes = train.groupBy("model").count().filter(F.col("count") == largest).select("model")
-    return fitted.join(sizes, fitted["model"].eqNullSafe(sizes["model"]), "left_semi")
+    """The approximate (Nystroem) fit of the model with the most training examples."""
+    train = cut_lineage(holdout.holdout_train_set(_dd(spark, data_dir)).select("model", "label", "features"))
+    largest = train.groupBy("model").count().orderBy(F.desc("count"), "model").limit(1).select("model")
+    group = train.join(F.broadcast(largest), train["model"].eqNullSafe(largest["model"]), "left_semi")
+    fitted = svm.fit_svm_nystroem(group, gamma=HOLDOUT_GAMMA)
+    model = largest.first()
+    return fitted.select(F.lit(model and model["model"]).cast("string").alias("model"), "*")
 
 
 def fit_linear_svm(spark, data_dir):
-    return svm.fit_linear_svm(holdout.holdout_train_set(_dd(spark, data_dir)))
+    """One linear classifier for the whole fleet."""
+    return fit_linear_svms(holdout.holdout_train_set(_dd(spark, data_dir))).select("weights", "intercept", "n_train")
+
+
+def fit_linear_svm_exact(spark, data_dir):
+    """One linear classifier per drive model, with the objective it reaches."""
+    fitted = fit_linear_svms(holdout.holdout_train_set(_dd(spark, data_dir)), ["model"])
+    return fitted.select("model", "n_train", "weights", "intercept", "objective")
 
 
 def holdout_experiment(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Kernel classifiers as data: fit per group, store as a table, score in the JVM.
+"""Kernel classifiers as data: fit per group, store as a table, score next to the rows.
 
 A classifier row holds ``gamma``, ``bias`` and ``support`` (coef, vector);
 its decision value for features ``z`` is
@@ -9,19 +9,18 @@ and it predicts failure when that is above 0. Training and scoring are
 separate Spark jobs joined by the group key.
 
 Fitting
-    Groups up to ``exact_limit`` examples are solved exactly, one grouped
-    Arrow task per group and all groups in parallel (``operators.smo``).
-    Larger groups, such as a model holding a tenth of the fleet, take the
-    Nystroem path: landmarks chosen by hash, kernel features computed in
+    ``fit_svm_by_key`` solves every group exactly, one grouped Arrow task per
+    group and all groups in parallel (``operators.smo``). For a group too large
+    for one task there is ``fit_svm_nystroem``, an approximation that callers
+    choose themselves: landmarks chosen by hash, kernel features computed in
     ``mapInPandas`` and a distributed ``LinearSVC``, folded back into one
-    coefficient per landmark. That path is an approximation.
+    coefficient per landmark.
 
 Scoring
-    A higher-order SQL expression evaluated row by row next to the data, so
-    the rows-by-support-vectors product is never shuffled. The classifier
-    table is broadcast only after its total support size is measured;
-    beyond the limit it is joined by a salted shuffle, so a hot key is spread
-    over many tasks.
+    Arrow batches are scored next to the data against the broadcast classifier
+    table, so the rows-by-support-vectors product is never shuffled. Beyond a
+    measured size the table is joined by a salted shuffle instead, and a SQL
+    expression computes the same decision values row by row.
 """
 
 from __future__ import annotations
@@ -42,13 +41,13 @@ from pyspark.sql.types import (
 )
 
 from fleetwatch.functions.hashing import uniform
-from fleetwatch.functions.keys import null_safe_on
 from fleetwatch.operators.smo import fit_rbf_svc
 from fleetwatch.session import ship_package
 from fleetwatch.schema import SUPPORT_TYPE
 
 DEFAULT_C = 10.0
-EXACT_LIMIT = 20_000
+#: Labelled rows that one exact kernel fit takes at most.
+MOST_EXAMPLES = 200_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SCORE_SALT_BUCKETS = 64
 
@@ -67,8 +66,10 @@ def classifier_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
     )
 
 
-def _fit_group(keys: Sequence[str], c: float, gamma: float | None, eps: float):
+def _fit_group(keys: Sequence[str], c: float, gamma: float | None, eps: float, most_examples: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) > most_examples:
+            raise ValueError(f"a group has {len(pdf)} examples, an exact fit takes at most {most_examples}")
         feats = np.array([np.asarray(v, dtype=float) for v in pdf["features"]])
         labels = pdf["label"].to_numpy()
         if len(feats):
@@ -85,49 +86,24 @@ def _fit_group(keys: Sequence[str], c: float, gamma: float | None, eps: float):
     return fit
 
 
-def fit_svm_exact(
-    examples: DataFrame, keys: Sequence[str], c: float = DEFAULT_C, gamma: float | None = None, eps: float = 1e-3
-) -> DataFrame:
-    """One exact RBF C-SVC per key group; every group is one grouped Arrow task."""
-    keys = list(keys)
-    ship_package(examples.sparkSession)
-    data = examples.select(*keys, "label", "features")
-    return data.groupBy(*keys).applyInPandas(_fit_group(keys, c, gamma, eps), classifier_schema(data, keys))
-
-
 def fit_svm_by_key(
     examples: DataFrame,
     keys: Sequence[str] = ("model",),
     c: float = DEFAULT_C,
     gamma: float | None = None,
-    exact_limit: int = EXACT_LIMIT,
-    landmarks: int = 500,
-    seed: int = 42,
+    eps: float = 1e-3,
+    most_examples: int = MOST_EXAMPLES,
 ) -> DataFrame:
-    """One classifier per key: exact for groups up to ``exact_limit``, Nystroem above.
+    """One exact RBF C-SVC per key group; every group is one grouped Arrow task.
 
-    Only the keys of oversized groups reach the driver (at most
-    rows / ``exact_limit`` of them); each is fitted by a distributed job.
+    An exact kernel fit needs its whole group in one place, so the labelled rows
+    of a group are bounded by ``most_examples``. A larger group raises an error;
+    sample it first, or fit it by :func:`fit_svm_nystroem`.
     """
     keys = list(keys)
-    sizes = examples.groupBy(*keys).count()
-    large = sizes.filter(F.col("count") > exact_limit).select(*keys)
-    large_keys = large.collect()
-    if not large_keys:
-        return fit_svm_exact(examples, keys, c, gamma)
-    small = examples.join(large, null_safe_on(examples, large, keys), "left_anti")
-    parts = [fit_svm_exact(small, keys, c, gamma)]
-    for row in large_keys:
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & F.col(k).eqNullSafe(F.lit(row[k]))
-        group = examples.filter(cond)
-        fitted = fit_svm_nystroem(group, c=c, gamma=gamma, landmarks=landmarks, seed=seed)
-        parts.append(fitted.select(*[F.lit(row[k]).cast(examples.schema[k].dataType).alias(k) for k in keys], "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ship_package(examples.sparkSession)
+    data = examples.select(*keys, "label", "features")
+    return data.groupBy(*keys).applyInPandas(_fit_group(keys, c, gamma, eps, most_examples), classifier_schema(data, keys))
 
 
 def fit_svm_nystroem(
@@ -186,7 +162,7 @@ def fit_svm_nystroem(
     w = np.asarray(model.coefficients.toArray())
     coef = proj @ w
     support = [{"coef": float(a), "vector": [float(t) for t in v]} for a, v in zip(coef, land)]
-    return spark.createDataFrame([(g, float(model.intercept), support, n_train, True)], schema)
+    return spark.createDataFrame([(g, float(model.intercept), support, n_train, model.summary().totalIterations < max_iter)], schema)
 
 
 def standardizer(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -305,30 +281,6 @@ def _sized(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
 
 
-def fit_linear_svm(examples: DataFrame, c: float = DEFAULT_C, max_iter: int = 300) -> DataFrame:
-    """Fleet-wide linear SVM: hinge loss plus ``lambda/2 ||w||^2``, ``lambda = 1/(C n)``.
-
-    Spark's ``LinearSVC`` with ``standardization=False`` penalizes the
-    coefficients on the original scale (it still rescales internally for
-    conditioning), which is this objective; the intercept is not penalized.
-    """
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.functions import array_to_vector
-
-    data = examples.select(F.col("label").cast("double").alias("label"), array_to_vector("features").alias("fv"))
-    n = data.count()
-    data = _sized(data, n).persist()
-    spark = examples.sparkSession
-    schema = "weights array<double>, intercept double, n_train bigint"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=max_iter, tol=1e-9)
-    model = svc.fit(data)
-    data.unpersist()
-    w = [float(t) for t in model.coefficients.toArray()]
-    return spark.createDataFrame([(w, float(model.intercept), n)], schema)
-
-
 def collect_classifiers(classifiers: DataFrame, keys: Sequence[str], names_col: str | None = None) -> dict:
     """Classifier rows as NumPy arrays keyed by the key tuple, for a broadcast.
 
