@@ -5,6 +5,10 @@ rarest first. Two sets with a Jaccard similarity of t or more then share a word
 among the first few of each (the prefix), so only lines that share a prefix word
 are compared, after filters on their lengths and on the word's position.
 
+A pair must also pass a sketch filter: each set has 128 bits that hold the
+parity of its words by hash, and every word that two sets do not share turns
+one bit at most. Only lines of pairs that pass are read again and compared.
+
 Everything is a Spark SQL expression. Rarity comes from a histogram of word
 hashes of fixed size; any order that is the same for all lines gives the same
 result, the rarest first only makes it fast.
@@ -17,32 +21,46 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm.storage import written
 
-BUCKET_BITS = 14
-#: Rounds in which each line is held against one earlier line of each bucket, before all others.
-HEAD_ROUNDS = 2
+BUCKET_BITS = 20
+#: The rarest words of a line by which it is held against one earlier line each, before all others.
+HEAD_WORDS = 3
+_PLACE = ["id", "line_no"]
 
 
 def _words(text: Column) -> Column:
-    """Hashes of all words, separated by white space, with A-Z lower-cased."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.transform(F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), ""), lambda w: F.xxhash64(w))
+    """Hashes of all words, separated by white space and lower-cased."""
+    return F.transform(F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), ""), lambda w: F.xxhash64(w))
+
+
+def _bucket(h: Column) -> Column:
+    return h.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int")
 
 
 def _rarity(text: DataFrame) -> Column:
-    """Number of words in each hash bucket, as a constant array of fixed length."""
-    bucket = F.col("h").bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))
-    counts = text.select(F.explode(_words(F.col("text"))).alias("h")).groupBy(bucket.alias("b")).count().collect()
-    known = {r["b"]: min(r["count"], (1 << 22) - 1) for r in counts}
-    return F.split(F.lit(",".join(str(known.get(b, 0)) for b in range(1 << BUCKET_BITS))), ",").cast("array<bigint>")
+    """One byte for each hash bucket, from 1 to 127, that grows with the number of its words."""
+    counts = text.select(F.explode(_words(F.col("text"))).alias("h")).groupBy(_bucket(F.col("h")).alias("b")).count()
+    level = F.least(F.lit(127), 1 + F.floor(4 * F.log2("count"))).cast("int")
+    coded = counts.groupBy(F.shiftright("b", 12)).agg(F.concat_ws(",", F.collect_list((F.col("b") * 128 + level).cast("string"))).alias("coded"))
+    table = bytearray(b"\x01" * (1 << BUCKET_BITS))
+    for r in coded.collect():
+        for x in map(int, r["coded"].split(",")):
+            table[x >> 7] = x & 127
+    return F.lit(bytes(table))
 
 
 def _ordered(text: Column, rarity: Column) -> Column:
     """A line's distinct words as numbers that sort by rarity."""
-    rank = lambda h: F.get(rarity, h.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int"))
-    key = lambda h: F.shiftleft(rank(h), 40).bitwiseOR(F.shiftrightunsigned(h, 24))
+    level = lambda h: F.ascii(F.substr(rarity, _bucket(h) + 1, F.lit(1)).cast("string"))
+    key = lambda h: F.shiftleft(level(h).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
     return F.sort_array(F.array_distinct(F.transform(_words(text), key)))
 
 
+def _parity(words: Column, shift: int) -> Column:
+    """64 bits, each the parity of the words that six bits of their hash send there."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, least_words: int = 3) -> DataFrame:
     """``(id, line_no)`` of every line that matches an earlier one.
 
@@ -56,59 +74,57 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     at one place count once and stay.
     """
     d = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    rarity = _rarity(d)
     lines = d.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keyed = lines.select("id", "line_no", "line", _ordered(F.col("line"), rarity).alias("words"))
-    keyed = keyed.select("id", "line_no", "line", "words", F.size("words").alias("n"), F.xxhash64("words").alias("name")).where(F.col("n") >= least_words)
-    places = written(keyed.select("id", "line_no", "name", "n"), "line-places")
-    sets = written(places.groupBy("name").agg(F.min(F.struct("id", "line_no")).alias("first")), "line-sets")
-
-    # Prefix words that two different sets share.
-    need = F.ceil(F.col("n") * percent / 100).cast("int")
-    prefix = keyed.select("name", "n", F.posexplode(F.slice("words", F.lit(1), F.col("n") - need + 1)).alias("pos", "word"))
-    shared = prefix.groupBy("word").agg(F.min("name").alias("x"), F.max("name").alias("y")).where("x <> y").select("word")
-    buckets = written(prefix.join(shared, "word").distinct().join(sets, "name"), "line-buckets")
-    wanted = buckets.select("name").distinct()
-    texts = written(lines_of(keyed, wanted), "line-words")
-
-    def matches(pairs: DataFrame) -> DataFrame:
-        """Names whose pair ``(name, other)`` is similar enough; ``other`` comes first in the text."""
-        a = texts.select("name", F.col("words").alias("a"))
-        b = texts.select(F.col("name").alias("other"), F.col("words").alias("b"))
-        common = F.size(F.array_intersect("a", "b"))
-        return pairs.join(a, "name").join(b, "other").where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("name").distinct()
-
-    def possible(x: str, y: str) -> Column:
-        """Length filter, and the overlap still possible after the shared word's positions."""
-        nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
-        left = F.least(nx - F.col(f"{x}.pos"), ny - F.col(f"{y}.pos"))
-        most = F.least(F.col(f"{x}.pos"), F.col(f"{y}.pos")) + left
-        return (F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent) & (most * (100 + percent) >= (nx + ny) * percent)
-
-    found = None
-    open_rows = buckets
-    heads = buckets.groupBy("word").agg(F.min("first").alias("head"))
-    for k in range(HEAD_ROUNDS + 1):
-        x, y = open_rows.alias("x"), buckets.alias("y")
-        same = (F.col("x.word") == F.col("y.word")) & (F.col("y.first") < F.col("x.first"))
-        if k < HEAD_ROUNDS:
-            y = buckets.join(heads.withColumnRenamed("word", "w"), (F.col("word") == F.col("w")) & (F.col("first") == F.col("head"))).alias("y")
-        pairs = x.join(y, same & possible("x", "y")).select(F.col("x.name").alias("name"), F.col("y.name").alias("other")).distinct()
-        new = written(matches(pairs), "line-matches")
-        found = new if found is None else found.union(new)
-        if k < HEAD_ROUNDS:
-            open_rows = written(open_rows.join(new, "name", "left_anti"), "open-lines")
-            later = buckets.join(heads, "word").where(F.col("first") > F.col("head"))
-            heads = written(later.groupBy("word").agg(F.min("first").alias("head")), "line-heads")
-
-    gone = sets.join(found.withColumn("gone", F.lit(True)), "name", "left")
-    place = F.struct("id", "line_no")
-    return places.join(gone, "name").where(F.col("gone") | (place > F.col("first"))).select(F.col("id").alias(id_col), "line_no").distinct()
-
-
-def lines_of(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The word sets of the ``wanted`` names, one row each."""
-    return keyed.select("name", "words").join(wanted, "name").groupBy("name").agg(F.first("words").alias("words"))
+    words = lines.select("id", "line_no", _ordered(F.col("line"), _rarity(d)).alias("words"))
+    n = F.size("words")
+    # Two matching sets share a word among so many of the rarest.
+    prefix = F.slice("words", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
+    short = F.transform(prefix, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    sketch = [_parity(F.col("words"), 0).alias("bits0"), _parity(F.col("words"), 8).alias("bits1")]
+    keyed = written(words.select("id", "line_no", F.xxhash64("words").alias("name"), n.alias("n"), *sketch, short.alias("prefix")), "lines")
+    keyed = keyed.where(F.col("n") >= least_words)
+    first = F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "prefix")).alias("first")
+    sets = written(keyed.groupBy("name").agg(first).select("first.*"), "line-sets")
+
+    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs of places that share a prefix word and pass the filters on order, length, position and sketch."""
+        x, y = later.alias("x"), earlier.alias("y")
+        both = F.col("x.n") + F.col("y.n")
+        least, most = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+        shared = F.least("x.pos", "y.pos") + F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
+        unlike = sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in ("bits0", "bits1"))
+        before = (F.col("y.id") < F.col("x.id")) | ((F.col("y.id") == F.col("x.id")) & (F.col("y.line_no") < F.col("x.line_no")))
+        fits = (least * 100 >= most * percent) & (shared * (100 + percent) >= both * percent) & (unlike * (100 + percent) <= both * (100 - percent))
+        pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & before & fits)
+        return pairs.select(*[F.col(f"x.{c}").alias(c) for c in _PLACE], *[F.col(f"y.{c}").alias(f"other_{c}") for c in _PLACE]).distinct()
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        """Places of the ``pairs`` whose lines are similar enough to the other one."""
+        pairs = written(pairs, "line-pairs")
+        others = pairs.select(*[F.col(f"other_{c}").alias(c) for c in _PLACE])
+        wanted = pairs.select(*_PLACE).union(others).groupBy("id").agg(F.collect_set("line_no").alias("wanted"))
+        texts = d.join(wanted, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line_no"))
+        texts = texts.select("id", "line_no", F.get("lines", F.col("line_no")).alias("line"))
+        texts = written(texts.where("line is not null").select(*_PLACE, F.array_distinct(_words(F.col("line"))).alias("words")), "line-words")
+        other = texts.select(*[F.col(c).alias(f"other_{c}") for c in _PLACE], F.col("words").alias("other_words"))
+        compared = pairs.join(texts, _PLACE).join(other, [f"other_{c}" for c in _PLACE])
+        common = F.size(F.array_intersect("words", "other_words"))
+        alike = common * 100 >= (F.size("words") + F.size("other_words") - common) * percent
+        return written(compared.where(alike).select(*_PLACE).distinct(), "line-matches")
+
+    buckets = sets.select("id", "line_no", "n", "bits0", "bits1", F.posexplode("prefix").alias("pos", "word"))
+    # Most lines of a large group match the group's first line, and are then done.
+    rarest = buckets.where(F.col("pos") < HEAD_WORDS)
+    heads = rarest.groupBy("word").agg(F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "pos")).alias("head")).select("word", "head.*")
+    found = matching(candidates(rarest, heads))
+    found = found.union(matching(candidates(buckets.join(found, _PLACE, "left_anti"), buckets)))
+
+    matched = found.withColumn("matched", F.lit(True))
+    names = keyed.select("name", *_PLACE)
+    firsts = names.groupBy("name").agg(F.min(F.struct(*_PLACE)).alias("first")).select("name", "first.*").join(matched, _PLACE, "left")
+    firsts = firsts.select("name", F.struct(*_PLACE).alias("first"), "matched")
+    gone = names.join(firsts, "name").where(F.col("matched") | (F.struct(*_PLACE) > F.col("first")))
+    return gone.select(F.col("id").alias(id_col), "line_no").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
