@@ -55,10 +55,11 @@ def _ordered(text: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(text), key)))
 
 
-def _parity(words: Column, shift: int) -> Column:
-    """64 bits, each the parity of the words that six bits of their hash send there."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+def _parity(words: Column, half: int) -> Column:
+    """One half of a sketch of 128 bits: parities of the words that seven bits of their hash send there."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))
+    here = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(1)) == half
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: F.when(here(w), bits.bitwiseXOR(bit(w))).otherwise(bits))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, least_words: int = 3) -> DataFrame:
@@ -80,7 +81,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Two matching sets share a word among so many of the rarest.
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
     short = F.transform(prefix, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-    sketch = [_parity(F.col("words"), 0).alias("bits0"), _parity(F.col("words"), 8).alias("bits1")]
+    sketch = [_parity(F.col("words"), 0).alias("bits0"), _parity(F.col("words"), 1).alias("bits1")]
     keyed = written(words.select("id", "line_no", F.xxhash64("words").alias("name"), n.alias("n"), *sketch, short.alias("prefix")), "lines")
     keyed = keyed.where(F.col("n") >= least_words)
     first = F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "prefix")).alias("first")

@@ -97,3 +97,15 @@ def test_repeated_lines(documents, prose):
     assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in got if r["doc_id"]} == expected
     assert [r["text"] for r in got if r["doc_id"] is None] == [shared]
     assert without_repeated_lines(documents({})).count() == 0
+
+
+def test_lines_at_the_threshold(documents):
+    """Of 90 words, 10 may be others: 80 common words of 100 are just enough."""
+    rows = {}
+    for k in range(40):
+        line = [f"w{k}x{i}" for i in range(90)]
+        rows[3 * k] = " ".join(line)
+        rows[3 * k + 1] = " ".join(line[10:] + [f"new{k}x{i}" for i in range(10)])
+        rows[3 * k + 2] = " ".join(line[11:] + [f"own{k}x{i}" for i in range(11)])
+    got = without_repeated_lines(documents(rows)).where("n_removed > 0").select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in got) == [3 * k + 1 for k in range(40)]
