@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.storage import written
 
 BUCKET_BITS = 20
-#: The rarest words of a line by which it is held against one earlier line each, before all others.
-HEAD_WORDS = 3
 _PLACE = ["id", "line_no"]
 
 
@@ -114,10 +112,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return written(compared.where(alike).select(*_PLACE).distinct(), "line-matches")
 
     buckets = sets.select("id", "line_no", "n", "bits0", "bits1", F.posexplode("prefix").alias("pos", "word"))
-    # Most lines of a large group match the group's first line, and are then done.
-    rarest = buckets.where(F.col("pos") < HEAD_WORDS)
-    heads = rarest.groupBy("word").agg(F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "pos")).alias("head")).select("word", "head.*")
-    found = matching(candidates(rarest, heads))
+    # Most lines of a large group match the first line that has one of their words, and are then done.
+    heads = buckets.groupBy("word").agg(F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "pos")).alias("head")).select("word", "head.*")
+    found = matching(candidates(buckets, heads))
     found = found.union(matching(candidates(buckets.join(found, _PLACE, "left_anti"), buckets)))
 
     matched = found.withColumn("matched", F.lit(True))
