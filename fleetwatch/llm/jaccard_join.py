@@ -28,6 +28,8 @@ from fleetwatch.session import ship_package
 
 #: Sets on each side of a tile.
 TILE_SETS = 512
+#: Bits of the filter on texts, 8 MB whatever the input's size.
+FILTER_BITS = 1 << 26
 _LOW = np.uint64(16)
 
 
@@ -185,6 +187,20 @@ def _link_tile(length: int, percent: int):
     return link
 
 
+def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``ids`` and a few others, found without a shuffle of ``rows``.
+
+    One bit for each value of a hash tells whether an id has it. The bits come in
+    pieces of 2^15, and all of them together are small enough to broadcast at any size.
+    """
+    place = F.xxhash64("id").bitwiseAND(F.lit(FILTER_BITS - 1))
+    piece, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
+    pieces = ids.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), bit.bitwiseAND(F.lit(7)).cast("int"))) != 0
+    return rows.join(F.broadcast(pieces), piece == F.col("piece")).where(is_set).select(*rows.columns)
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -216,7 +232,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = groups.join(blocks, "head").select("head", "id", "blocks", block)
     tile = lambda k: F.struct(F.least("block", k).alias("x"), F.greatest("block", k).alias("y"), (F.col("block") > k).cast("int").alias("side"), (F.col("block") == k).alias("alone"))
     placed = placed.select("head", "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), tile)).alias("t"))
-    tiles = placed.join(d, "id").select("head", "t.*", "id", "text")
+    tiles = placed.join(_likely_among(d, groups), "id").select("head", "t.*", "id", "text")
     links = tiles.groupBy("head", "x", "y").applyInArrow(_link_tile(length, percent), f"a {kind}, b {kind}")
     joined = components(links, "a", "b")
 
