@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 SIGNED = "sig bigint, name bigint, salt int"
 
 
-def combined(sig: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows ``(sig, name, salt)`` for the distinct pairs of one batch.
+def combined(sig: np.ndarray, name: np.ndarray, counted: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows ``(sig, name, salt)`` for the distinct pairs of one batch; if ``counted``, also how often each occurs, ``n``.
 
     If several names of a batch share a signature, their bucket is known to
     count, and they are spread by a salt. One of them also stands for the bucket with
@@ -23,6 +23,7 @@ def combined(sig: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
     sig, name = sig[order], name[order]
     new = np.ones(len(sig), bool)
     new[1:] = (sig[1:] != sig[:-1]) | (name[1:] != name[:-1])
+    n = np.diff(np.flatnonzero(new), append=len(new)) if counted else None
     sig, name = sig[new], name[new]
     first = np.ones(len(sig), bool)
     first[1:] = sig[1:] != sig[:-1]
@@ -30,13 +31,16 @@ def combined(sig: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
     several[:-1] |= ~first[1:]
     salt = np.concatenate((np.zeros(int(first.sum()), np.int32), 1 + (name[several] % np.uint64(1 << 20)).astype(np.int32)))
     sig, name = np.concatenate((sig[first], sig[several])), np.concatenate((name[first], name[several]))
+    columns = {"sig": sig.view(np.int64), "name": name.view(np.int64), "salt": salt}
+    if counted:
+        columns["n"] = np.concatenate((n[first], n[several]))
     for i in range(0, len(sig), 1 << 18):
         part = slice(i, i + (1 << 18))
-        yield pa.RecordBatch.from_arrays([pa.array(sig[part].view(np.int64)), pa.array(name[part].view(np.int64)), pa.array(salt[part])], ["sig", "name", "salt"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[part]) for c in columns.values()], list(columns))
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
-    """``(sig, name)`` of all signatures that at least two names have."""
+    """``(sig, name)``, and ``n`` if counted, of all signatures that at least two names have."""
     bucket = Window.partitionBy("sig", "salt")
     several = (F.col("salt") > 0) | (F.min("name").over(bucket) != F.max("name").over(bucket))
-    return signed.withColumn("several", several).where("several").select("sig", "name").distinct()
+    return signed.withColumn("several", several).where("several").drop("several", "salt").distinct()

@@ -3,9 +3,12 @@
 import hashlib
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from fleetwatch.llm.jaccard_join import similar_documents
 from fleetwatch.llm.line_dedup import without_repeated_lines
-from fleetwatch.llm.substring_dedup import without_repeated_strings
+from fleetwatch.llm.substring_dedup import _places, text_anchors, without_repeated_strings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,8 +57,8 @@ def test_many_near_copies_make_one_group(documents, prose):
     assert {r["component_id"] for r in got} == {0}
 
 
-def test_repeated_strings(documents, prose):
-    rows = corpus(prose)
+def without_seen_strings(rows):
+    """What must be left of each text, by looking up every string of 50 bytes in all earlier texts."""
     seen, expected = set(), {}
     for i, text in sorted(rows.items()):
         b = (text or "").encode()
@@ -68,12 +71,40 @@ def test_repeated_strings(documents, prose):
         kept = bytes(x for x, g in zip(b, gone) if not g)
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         expected[i] = (len(b), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept)
+    return expected
+
+
+def test_repeated_strings(documents, prose):
+    rows = corpus(prose)
+    expected = without_seen_strings(rows)
     got = without_repeated_strings(documents([*rows.items(), (None, rows[1])])).collect()
     assert {r[0]: (*r[1:5], bytes(r[5])) for r in got if r[0] is not None} == expected
     assert [r["n_removed"] for r in got if r[0] is None] == [0]
     assert without_repeated_strings(documents({})).count() == 0
 
 
+def test_strings_around_a_common_phrase(documents, prose):
+    """A phrase in every text, with other words around it that some texts share."""
+    phrase = " all rights reserved by the owner "
+    rows = {i: prose(12, i % 37) + phrase * (1 + i % 3) + prose(12, i % 23) for i in range(150)} | corpus(prose)
+    expected = without_seen_strings(rows)
+    for crowded in (3, 10_000):
+        got = without_repeated_strings(documents(rows), crowded=crowded).collect()
+        assert {r[0]: (*r[1:5], bytes(r[5])) for r in got} == expected
+
+
+def test_places_of_a_common_phrase_are_spread(prose):
+    """No group gets more than a small part of the places around one phrase."""
+    texts = [prose(12, 2 * i) + " all rights reserved by the owner " + prose(12, 2 * i + 1) for i in range(300)]
+    found = [h for _, _, _, h in text_anchors(pa.array(texts))]
+    sigs, n = np.unique(np.concatenate(found), return_counts=True)
+    common = [sigs[n > 100].view(np.int64)] * len(texts)
+    assert len(common[0])
+    batch = pa.record_batch({"id": np.arange(len(texts)), "text": texts, "sigs": common, "crowded": common})
+    groups = np.concatenate([b.column("group").to_numpy() for b in _places(50)(iter([batch]))])
+    assert np.bincount(groups).max() < len(groups) / 20
+
+
 def test_repeated_lines(documents, prose):
     shared = prose(20, 6)
     near = shared.replace(shared.split(" ")[3], "other")
