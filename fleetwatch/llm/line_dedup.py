@@ -60,14 +60,14 @@ def _parity(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: F.when(here(w), bits.bitwiseXOR(bit(w))).otherwise(bits))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, least_words: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, least_words: int = 1) -> DataFrame:
     """``(id, line_no)`` of every line that matches an earlier one.
 
     Lines end at line feeds and count from 0. Earlier means a smaller id, or the
     same id and a smaller number. Lines match when their word sets have a Jaccard
     similarity of at least ``percent`` / 100. All lines are judged on the input, so a line also
     goes if the earlier match goes itself. Lines of fewer than ``least_words``
-    different words are left alone.
+    different words are left alone; by default only those without words.
 
     A null text or id has no lines. Rows may repeat or share an id: equal lines
     at one place count once and stay.
@@ -111,7 +111,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         alike = common * 100 >= (F.size("words") + F.size("other_words") - common) * percent
         return written(compared.where(alike).select(*_PLACE).distinct(), "line-matches")
 
-    buckets = sets.select("id", "line_no", "n", "bits0", "bits1", F.posexplode("prefix").alias("pos", "word"))
+    # A shorter line matches none but equal sets, which have the same name.
+    searched = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
+    buckets = searched.select("id", "line_no", "n", "bits0", "bits1", F.posexplode("prefix").alias("pos", "word"))
     # Most lines of a large group match the first line that has one of their words, and are then done.
     heads = buckets.groupBy("word").agg(F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "pos")).alias("head")).select("word", "head.*")
     found = matching(candidates(buckets, heads))

@@ -110,15 +110,15 @@ def test_repeated_lines(documents, prose):
     near = shared.replace(shared.split(" ")[3], "other")
     rows = {
         1: shared + "\n" + prose(9, 7), 2: prose(9, 8) + "\n" + near.upper(), 3: near, 4: None, 5: "", 6: "\n\n", 7: "all rights reserved\nall rights reserved",
-        8: "Reserved all rights", 9: "a b", 10: "a b", 11: prose(2000, 9), 12: prose(2000, 9) + " end",
+        8: "Reserved all rights", 9: "a b\nb", 10: "a b\nb\nc\n\nC", 11: prose(2000, 9), 12: prose(2000, 9) + " end",
     }
     seen, expected = [], {}
     for i, text in sorted(rows.items()):
         kept = []
         for line in text.split("\n") if text is not None else []:
             w = set(words(line))
-            gone = len(w) >= 3 and any(100 * len(w & s) >= 80 * len(w | s) for s in seen)
-            if len(w) >= 3:
+            gone = any(100 * len(w & s) >= 80 * len(w | s) for s in seen)
+            if w:
                 seen.append(w)
             if not gone:
                 kept.append(line)
