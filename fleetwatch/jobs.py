@@ -426,3 +426,10 @@ def rolling_backtest(spark, data_dir):
 def sampling_fraction_sweep(spark, data_dir):
     session.shared_dir(spark)
     return rolling.fraction_sweep(_dd(spark, data_dir))
+
+
+def read_telemetry_csv(spark, data_dir):
+    """Daily reports written as CSV files with different headers and read back as one table."""
+    path = session.new_run_dir(spark, "telemetry-csv")
+    report_files.write_telemetry_csv(_dd(spark, data_dir), path)
+    return report_files.read_telemetry_csv(spark, path)
