@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from fleetwatch.llm.jaccard_join import similar_documents
 from fleetwatch.llm.language_id import identify_language
 from fleetwatch.llm.line_dedup import without_repeated_lines
 from fleetwatch.llm.mixing import mix_sources
+from fleetwatch.llm.phrases import collocations
 from fleetwatch.llm.secret_ledger import BASE_KINDS, SecretLedger, span_list
 from fleetwatch.llm.substring_dedup import without_repeated_strings
+from fleetwatch.llm.token_files import index_tokens, read_tokens, write_tokens
 from fleetwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from fleetwatch.llm.vector_join import near_vectors
 from fleetwatch.llm.warc import read_warc, write_warc
@@ -106,3 +110,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token ids, read the files back, and digest what they hold.
+
+    ``tokenizer`` is a tokenizer file; by default the lower-casing word tokenizer in the folder ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_tokens(read_table(spark, data_dir, "documents"), new_run_dir(spark, "token-ids"), tokenizer, end_id=2, by_word=True)
+    return read_tokens(index_tokens(files)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))

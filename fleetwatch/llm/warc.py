@@ -13,13 +13,12 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.files import file_system
 from fleetwatch.llm.storage import written
 from fleetwatch.session import ship_package
 
@@ -28,12 +27,6 @@ CHUNK = 1 << 18
 RECORD_SCHEMA = "record_id string, record_type string, target_uri string, date string, payload_digest string, refers_to string, payload_bytes bigint, payload binary"
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), unquote(uri[5:] if not uri.startswith("file://") else uri[7:])
-    return fs.FileSystem.from_uri(uri)
-
-
 def _record(row: dict) -> bytes:
     """One gzip member. A revisit has no payload, only the digest and size of the one it refers to."""
     payload = b"" if row["refers_to"] is not None else row["payload"]
@@ -62,7 +55,7 @@ def _write_archives(folder: str):
                 if out is None:
                     # A name of its own for every attempt: a retried task never meets what a lost one left.
                     path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-                    system, local = _file_system(path)
+                    system, local = file_system(path)
                     system.create_dir(local.rpartition("/")[0], recursive=True)
                     out = system.open_output_stream(local, compression=None)
                 out.write(_record({name: batch.column(name)[i].as_py() for name in batch.schema.names}))
@@ -165,7 +158,7 @@ class _Member:
 
 def _records_in(path: str, start: int, end: int) -> Iterator[dict]:
     """Records whose gzip member starts in ``[start, end)``."""
-    system, local = _file_system(path)
+    system, local = file_system(path)
     with system.open_input_file(local) as source:
         window, at = _Window(source), start
         while at < end:
