@@ -232,7 +232,10 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     parts = longer.select("lang", "n", F.explode(within).alias("text")).groupBy("lang", "text").agg(F.max("n").alias("longer"))
     scored = scored.join(parts, ["lang", "text"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * inside, F.lit(True)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "text")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = scored.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        # The best of each part first, so no task ranks all phrases of a language.
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "text")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")

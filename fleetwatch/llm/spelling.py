@@ -29,7 +29,7 @@ from fleetwatch.session import ship_package
 #: Words that share one half in a task at most, unless two blocks of them meet.
 BLOCK_WORDS = 20_000
 #: Characters that one acceptor is built from, about.
-CHUNK_CELLS = 1 << 20
+CHUNK_CELLS = 1 << 18
 
 _PAIRS = "word string, near string, near_n bigint"
 

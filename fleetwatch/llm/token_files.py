@@ -17,7 +17,9 @@ from __future__ import annotations
 import json
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,39 +39,67 @@ from fleetwatch.session import ship_package
 
 FRAME_IDS = 1 << 20
 FILE_BYTES = 256 << 20
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
+KNOWN_PIECES = 400_000
 READ_AHEAD = 1 << 20
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
-#: Where an ASCII letter is followed by another ASCII sign than a letter, an apostrophe or white space.
-WORD_END = r"([A-Za-z])([^A-Za-z'\s\x80-\x{10FFFF}])"
+#: Where a Latin letter is followed by an ASCII sign other than a letter, an apostrophe or white space.
+WORD_END = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([^A-Za-z'\s\x80-\x{10FFFF}])"
 
 FILES = "path string, part int, number int, n_docs bigint, n_ids bigint"
 INDEX = "path string, place int, doc_id bigint, start bigint, n_tokens bigint"
 
 
-def encode(tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``.
+class Encoder:
+    """A tokenizer that remembers pieces of text it has encoded.
 
-    With ``by_word``, each distinct word of the batch is encoded once.
+    With ``by_word`` a piece is a word, so that every distinct word is encoded about once;
+    otherwise it is a whole text, and none is remembered.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if by_word:
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, WORD_END, r"\1 \2"))
-        coded = words.flatten().dictionary_encode()
-        pieces, which, bounds = coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy()
-    else:
-        pieces, which, bounds = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
-    found = [e.ids for e in tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
-    n = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(n.sum()))
-    first = np.cumsum(n) - n
-    n = n[which]
-    ends = np.concatenate(([0], np.cumsum(n)))
-    ids = flat[np.repeat(first[which] - ends[:-1], n) + np.arange(ends[-1])]
-    return ids, ends[bounds]
+
+    def __init__(self, model: str, by_word: bool):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.by_word, self.known = Tokenizer.from_str(model), by_word, {}
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        for i in range(0, len(new), 4096):
+            part = new[i : i + 4096]
+            self.known.update(zip(part, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        found = [self.known[p] for p in pieces]
+        if not self.by_word:
+            self.known.clear()
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if self.by_word:
+            words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, WORD_END, r"\1 \2"))
+            coded = words.flatten().dictionary_encode()
+            pieces, which, bounds = coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy()
+        else:
+            pieces, which, bounds = texts, np.arange(len(texts)), np.arange(len(texts) + 1)
+        found = self._ids(pieces.to_pylist())
+        n = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.uint32)
+        first = np.cumsum(n) - n
+        n = n[which]
+        ends = np.concatenate(([0], np.cumsum(n)))
+        ids = flat[np.repeat(first[which] - ends[:-1], n) + np.arange(ends[-1])]
+        return ids, ends[bounds]
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str, by_word: bool) -> Encoder:
+    """One for all tasks of a worker, since loading a tokenizer takes longer than a small task."""
+    return Encoder(model, by_word)
 
 
 class _Writer:
@@ -116,8 +146,8 @@ def write_tokens(
     ``tokenizer_path`` names a tokenizer file on this machine, which is sent to
     the executors. ``end_id`` is appended to each document.
     Set ``by_word`` for tokenizers that never join characters across white space
-    or across the end of a run of ASCII letters (but for an apostrophe): then every distinct word is
-    encoded only once per batch, with the same result.
+    or from a Latin letter to another ASCII sign (but for an apostrophe): then every
+    distinct word is encoded about once, with the same result.
 
     A null text counts as empty. Null ids come first; rows that share an id all stay,
     in an order that depends on their texts alone. An empty table writes no files.
@@ -130,14 +160,12 @@ def write_tokens(
     arrow = to_arrow_schema(StructType.fromDDL(FILES))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer, done, out = Tokenizer.from_str(model.value), [], None
+        encoder, done, out = _encoder(model.value, by_word), [], None
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             for a, b in row_blocks(offsets, BLOCK_BYTES):
-                ids, bounds = encode(tokenizer, batch.column(1).slice(a, b - a), by_word)
+                ids, bounds = encoder.encode(batch.column(1).slice(a, b - a))
                 for i, key in enumerate(batch.column(0).slice(a, b - a).to_pylist()):
                     if out is None:
                         out = _Writer(folder)
