@@ -15,6 +15,7 @@ A reader fetches these two tables first and then only the frames of the document
 from __future__ import annotations
 
 import json
+import os
 import struct
 import uuid
 from array import array
@@ -40,7 +41,7 @@ from fleetwatch.session import ship_package
 FRAME_IDS = 1 << 20
 FILE_BYTES = 256 << 20
 BLOCK_BYTES = 1 << 22
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 READ_AHEAD = 1 << 20
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E
@@ -61,13 +62,15 @@ class Encoder:
     """
 
     def __init__(self, model: str, by_word: bool):
+        # Spark runs a task on each core; the library's own threads would only compete for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word, self.known = Tokenizer.from_str(model), by_word, {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         new = [p for p in pieces if p not in self.known]
         for i in range(0, len(new), 4096):
             part = new[i : i + 4096]
@@ -162,9 +165,8 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, done, out = _encoder(model.value, by_word), [], None
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
-            offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-            for a, b in row_blocks(offsets, BLOCK_BYTES):
+            lengths = pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)
+            for a, b in row_blocks(np.concatenate(([0], np.cumsum(lengths))), BLOCK_BYTES):
                 ids, bounds = encoder.encode(batch.column(1).slice(a, b - a))
                 for i, key in enumerate(batch.column(0).slice(a, b - a).to_pylist()):
                     if out is None:
