@@ -281,7 +281,7 @@ def group_datasets(spark, data_dir):
 
 
 def fit_svm_by_model(spark, data_dir):
-    train = holdout.holdout_train_set(_dd(spark, data_dir))
+    train = cut_lineage(holdout.holdout_train_set(_dd(spark, data_dir)).select("model", "label", "features"))
     return svm.fit_svm_by_key(train, ["model"], gamma=HOLDOUT_GAMMA)
 
 
@@ -328,8 +328,7 @@ def holdout_by_capacity(spark, data_dir):
 
 
 def holdout_fleet_wide(spark, data_dir):
-    ex = holdout.fleet_wide_examples(_examples(spark, data_dir))
-    return holdout.holdout_totals(ex, ["fleet"], gamma=HOLDOUT_GAMMA)
+    return holdout.holdout_fleet_wide(cut_lineage(_examples(spark, data_dir)), gamma=HOLDOUT_GAMMA)
 
 
 def holdout_experiment_standardized(spark, data_dir):

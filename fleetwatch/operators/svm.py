@@ -10,9 +10,9 @@ separate Spark jobs joined by the group key.
 
 Fitting
     ``fit_svm_by_key`` solves every group exactly, one grouped Arrow task per
-    group and all groups in parallel (``operators.smo``). For a group too large
-    for one task there is ``fit_svm_nystroem``, an approximation that callers
-    choose themselves: landmarks chosen by hash, kernel features computed in
+    group and all groups in parallel (``operators.smo``), or in rounds over all
+    partitions if a group is too large for one task (``operators.partitioned_svm``).
+    ``fit_svm_nystroem`` is an approximation that callers choose themselves: landmarks chosen by hash, kernel features computed in
     ``mapInPandas`` and a distributed ``LinearSVC``, folded back into one
     coefficient per landmark.
 
@@ -26,6 +26,8 @@ Scoring
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 import numpy as np
 import pandas as pd
@@ -41,12 +43,14 @@ from pyspark.sql.types import (
 )
 
 from fleetwatch.functions.hashing import uniform
+from fleetwatch.operators.kernel import kernel_sums
+from fleetwatch.operators.partitioned_svm import fit_svm_partitioned
 from fleetwatch.operators.smo import fit_rbf_svc
 from fleetwatch.session import ship_package
 from fleetwatch.schema import SUPPORT_TYPE
 
 DEFAULT_C = 10.0
-#: Labelled rows that one exact kernel fit takes at most.
+#: Labelled rows that are fitted in one task at most.
 MOST_EXAMPLES = 200_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SCORE_SALT_BUCKETS = 64
@@ -66,10 +70,8 @@ def classifier_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
     )
 
 
-def _fit_group(keys: Sequence[str], c: float, gamma: float | None, eps: float, most_examples: int):
+def _fit_group(keys: Sequence[str], c: float, gamma: float | None, eps: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) > most_examples:
-            raise ValueError(f"a group has {len(pdf)} examples, an exact fit takes at most {most_examples}")
         feats = np.array([np.asarray(v, dtype=float) for v in pdf["features"]])
         labels = pdf["label"].to_numpy()
         if len(feats):
@@ -94,16 +96,26 @@ def fit_svm_by_key(
     eps: float = 1e-3,
     most_examples: int = MOST_EXAMPLES,
 ) -> DataFrame:
-    """One exact RBF C-SVC per key group; every group is one grouped Arrow task.
+    """One exact RBF C-SVC per key group.
 
-    An exact kernel fit needs its whole group in one place, so the labelled rows
-    of a group are bounded by ``most_examples``. A larger group raises an error;
-    sample it first, or fit it by :func:`fit_svm_nystroem`.
+    A group of up to ``most_examples`` is solved in one grouped Arrow task, all
+    such groups in parallel. The examples of a larger one stay partitioned and are solved in
+    rounds to the same tolerance. Group sizes are counted first, so pass ``examples`` that are cheap to read.
     """
     keys = list(keys)
     ship_package(examples.sparkSession)
     data = examples.select(*keys, "label", "features")
-    return data.groupBy(*keys).applyInPandas(_fit_group(keys, c, gamma, eps, most_examples), classifier_schema(data, keys))
+    schema = classifier_schema(data, keys)
+    large = data.groupBy(*keys).count().where(F.col("count") > most_examples).collect()
+    of = lambda group: reduce(and_, [F.col(k).eqNullSafe(F.lit(group[k])) for k in keys], F.lit(True))
+    small = data.where(~reduce(or_, map(of, large))) if large else data
+    fitted = small.groupBy(*keys).applyInPandas(_fit_group(keys, c, gamma, eps), schema)
+    for group in large:
+        fit = fit_svm_partitioned(data.where(of(group)), c, gamma, eps)
+        facts = {**group.asDict(), "gamma": fit.gamma, "bias": fit.bias, "n_train": fit.n_train, "converged": fit.converged}
+        row = fit.support.agg(F.collect_list(F.struct("coef", "vector")).alias("support"))
+        fitted = fitted.union(row.select(*[F.col(f.name) if f.name == "support" else F.lit(facts[f.name]).cast(f.dataType).alias(f.name) for f in schema]))
+    return fitted
 
 
 def fit_svm_nystroem(
@@ -245,7 +257,8 @@ def attach_classifiers(
         joined = rows.join(b, cond(rows, b), "inner")
     else:
         salted = ren.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        r = rows.withColumn("__salt", (F.rand(7) * salt_buckets).cast("int"))
+        # From the row itself: a repeated task deals its rows as the lost one did.
+        r = rows.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)).cast("int"))
         joined = r.join(salted, cond(r, salted) & (r["__salt"] == salted["__salt"]), "inner").drop("__salt")
     return joined.drop(*[f"__c_{k}" for k in keys])
 
@@ -305,7 +318,7 @@ def collect_classifiers(classifiers: DataFrame, keys: Sequence[str], names_col:
     return out
 
 
-def decision_batch(x: np.ndarray, clf: dict, block: int = 2048) -> np.ndarray:
+def decision_batch(x: np.ndarray, clf: dict) -> np.ndarray:
     """Decision values of rows ``x`` under one collected classifier.
 
     A classifier with a center but no scale cannot standardize its input;
@@ -314,15 +327,7 @@ def decision_batch(x: np.ndarray, clf: dict, block: int = 2048) -> np.ndarray:
     if clf["center"] is not None and clf["scale"] is None:
         return np.full(len(x), np.nan)
     z = x if clf["center"] is None else (x - clf["center"]) / clf["scale"]
-    out = np.full(len(z), clf["bias"])
-    v = clf["vectors"]
-    if len(v) == 0:
-        return out
-    for s in range(0, len(z), block):
-        zz = z[s : s + block]
-        d = ((zz[:, None, :] - v[None, :, :]) ** 2).sum(axis=2)
-        out[s : s + block] += np.exp(-clf["gamma"] * d) @ clf["coef"]
-    return out
+    return clf["bias"] + kernel_sums(z, clf["vectors"], clf["coef"], clf["gamma"])
 
 
 def score_arrow(
@@ -362,16 +367,18 @@ def score_arrow(
         for pdf in batches:
             if pdf.empty:
                 continue
-            gk = pdf[keys].astype(object).where(pdf[keys].notna(), None).apply(tuple, axis=1)
-            keep = gk.map(lambda g: g in tab).to_numpy()
-            pdf, gk = pdf[keep].reset_index(drop=True), gk[keep].reset_index(drop=True)
+            code = pdf.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+            firsts = pdf[keys].iloc[np.unique(code, return_index=True)[1]].astype(object)
+            groups = [tuple(None if pd.isna(v) else v for v in row) for row in firsts.itertuples(index=False)]
+            keep = np.array([g in tab for g in groups])[code]
+            pdf, code = pdf[keep].reset_index(drop=True), code[keep]
             if pdf.empty:
                 continue
             dec = np.zeros(len(pdf))
             ids = np.zeros(len(pdf), dtype=np.int64)
-            for g, idx in gk.groupby(gk).groups.items():
-                clf = tab[g]
-                idx = np.asarray(idx)
+            for g in np.unique(code):
+                clf = tab[groups[g]]
+                idx = np.flatnonzero(code == g)
                 if cols_in is not None:
                     x = pdf.loc[idx, clf["names"]].to_numpy(dtype=float)
                 else:

@@ -22,6 +22,7 @@ from fleetwatch.functions.keys import ordered_drive_window
 from fleetwatch.operators.cohorts import with_drive_label
 from fleetwatch.operators.features import feature_vector, fill_missing
 from fleetwatch.operators.metrics import confusion_counts, detection_rates, total_counts
+from fleetwatch.operators.partitioned_svm import decide, fit_svm_partitioned
 from fleetwatch.operators.sampling import DEFAULT_SEED, part_of, sample_rank
 from fleetwatch.operators.svm import DEFAULT_C, fit_svm_by_key, score, standardizer
 from fleetwatch.schema import DRIVE_KEY, HOLDOUT_FEATURES
@@ -128,10 +129,11 @@ def evaluate_by(
 ) -> DataFrame:
     """Per key on both sides: fit on training examples, count on test examples.
 
-    The classifier table is checkpointed once fitted, so the fit runs once
-    and survives the loss of the executors that computed it.
+    Examples and classifiers are checkpointed once computed, so neither is computed
+    twice, and both survive the loss of the executors that computed them.
     """
     keys = list(keys)
+    examples = cut_lineage(examples.select("side", *keys, "label", "features"))
     train = examples.filter(F.col("side") == "train")
     test = examples.filter(F.col("side") == "test")
     paired = pair_train_test(examples, keys).select(*keys)
@@ -142,6 +144,7 @@ def evaluate_by(
     train = train.join(paired, on, "left_semi")
     if standardize:
         train, test = _with_standardized(train, test, keys)
+        train = cut_lineage(train)
     classifiers = cut_lineage(fit_svm_by_key(train, keys, c=c, gamma=gamma))
     scored = score(test, classifiers, keys, null_safe=True)
     return confusion_counts(scored, keys)
@@ -156,9 +159,14 @@ def holdout_totals(examples: DataFrame, keys: Sequence[str] = ("model",), **kw)
     return detection_rates(total_counts(evaluate_by(examples, keys, **kw)))
 
 
-def fleet_wide_examples(examples: DataFrame) -> DataFrame:
-    """All examples in one group, drive model ignored."""
-    return examples.withColumn("fleet", F.lit("fleet"))
+def holdout_fleet_wide(examples: DataFrame, c: float = DEFAULT_C, gamma: float | None = None) -> DataFrame:
+    """One row: a single classifier for all drives, fitted on every training example and counted on every test example.
+
+    The examples stay partitioned throughout, so their number has no bound.
+    """
+    fit = fit_svm_partitioned(examples.filter(F.col("side") == "train"), c=c, gamma=gamma)
+    scored = decide(examples.filter(F.col("side") == "test").select("label", "features"), fit)
+    return detection_rates(confusion_counts(scored, []))
 
 
 def with_vendor(examples: DataFrame, models: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _FALLBACK_CONF = "fleetwatch.local.workdir"
@@ -38,6 +38,33 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+class RunTable:
+    """A table in a folder of its own, which is removed when a newer version replaces it.
+
+    Loops that rewrite their state keep only one copy of it this way.
+    """
+
+    def __init__(self, df: DataFrame, label: str):
+        self.spark, self.schema, self.label = df.sparkSession, df.schema, label
+        self.path = new_run_dir(self.spark, label)
+        df.write.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        """Delete the folder that this object wrote."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def replaced(self, df: DataFrame) -> RunTable:
+        """Write ``df``, which may read this table, and remove this one."""
+        new = RunTable(df, self.label)
+        self.remove()
+        return new
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,7 +1,7 @@
 import numpy as np
-import pytest
 
 from fleetwatch import jobs
+from fleetwatch.operators.kernel import kernel_sums
 from fleetwatch.operators.smo import kkt_violation
 from fleetwatch.operators.svm import fit_svm_by_key
 
@@ -27,10 +27,18 @@ def test_every_model_is_fitted_to_tolerance(spark, data_root):
         assert kkt_violation(x, labels, np.minimum(alpha, 10.0), 10.0, fit["gamma"]) <= 1.001e-3
 
 
-def test_a_group_beyond_the_bound_is_refused(spark):
-    df = spark.createDataFrame([("m", i % 2, [float(i)]) for i in range(5)], "model string, label int, features array<double>")
-    with pytest.raises(Exception, match="at most 4"):
-        fit_svm_by_key(df, most_examples=4).collect()
+def test_groups_too_large_for_a_task_get_the_same_classifier(spark):
+    rng = np.random.default_rng(4)
+    rows = [(m, int(x.sum() + rng.normal() > 0), x.tolist()) for m, n in (("a", 90), (None, 70), ("b", 12)) for x in rng.normal(size=(n, 2))]
+    df = spark.createDataFrame(rows, "model string, label int, features array<double>")
+    together, spread = ({r.model: r for r in fit_svm_by_key(df, most_examples=most).collect()} for most in (1000, 50))
+    assert set(together) == set(spread) == {"a", "b", None}
+    for model, one in together.items():
+        other = spread[model]
+        assert (one.n_train, one.gamma, one.converged) == (other.n_train, other.gamma, other.converged)
+        x = rng.normal(size=(50, 2))
+        a, b = (r.bias + kernel_sums(x, np.array([s.vector for s in r.support]), np.array([s.coef for s in r.support]), r.gamma) for r in (one, other))
+        assert np.allclose(a, b, atol=3e-3)
 
 
 def test_approximate_fit_of_the_largest_group(spark, data_root):
