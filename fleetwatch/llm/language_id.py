@@ -10,7 +10,6 @@ table lookup. The language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ from fleetwatch.session import ship_package
 
 ORDER = 3
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 #: Bytes as the model sees them: A-Z lower-cased, other ASCII but letters as a space.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -173,7 +171,7 @@ def _predict(held, schema: T.StructType):
                 share = 1 / np.exp2(np.maximum(least[:, None] - lengths, -1000)).sum(axis=1)
                 for r in range(b - a):
                     ascii_letter = letters[bounds[r + 1]] > letters[bounds[r]]
-                    if trees and (ascii_letter or _LETTER.search(text[a + r].as_py() or "")):
+                    if trees and (ascii_letter or any(map(str.isalpha, text[a + r].as_py() or ""))):
                         langs.append(trees.languages[best[r]])
                         scores.append(float(share[r]))
                         bits.append(float(least[r] / (bounds[r + 1] - bounds[r])))

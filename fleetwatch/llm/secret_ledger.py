@@ -43,22 +43,36 @@ _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,version:int>>"
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of all matches of one rule, in code points.
 
-    The matches come in order without overlap, and no match can start before
-    the place where its text is next found, so a forward search gives its place.
+    The text is split at the matches, so a match starts where the lengths of all
+    pieces and matches before it end. Appending copies an array, so spans are added
+    up in runs of about the square root of their number, which are then put together.
     """
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     part = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else whole
-    found = F.arrays_zip(whole.alias("whole"), part.alias("part"))
+    lengths = lambda pieces: F.transform(pieces, lambda p: F.length(p))
+    found = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)).alias("gap"), lengths(whole).alias("whole"), lengths(part).alias("part"))
+    none = F.array().cast(_SPANS)
 
     def place(state: Column, m: Column) -> Column:
-        start = F.position(m["whole"], text, state["end"] + 1) - 1
-        end = start + F.length(m["whole"])
+        start = state["end"] + m["gap"]
+        # The piece behind the last match has no match of its own.
+        end = start + F.coalesce(m["whole"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"))
-        spans = F.when(F.length(m["part"]) >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(m["part"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(found, nothing, place, lambda state: state["spans"])
+    def in_runs(found: Column) -> Column:
+        run = F.ceil(F.sqrt(F.size(found))).cast("int")
+
+        def add_run(state: Column, i: Column) -> Column:
+            own = F.aggregate(F.slice(found, i * run + 1, run), F.struct(state["end"].alias("end"), none.alias("spans")), place)
+            # As the only element of an array, a value is worked out once for all its uses.
+            return F.transform(F.array(own), lambda o: F.struct(o["end"].alias("end"), F.concat(state["runs"], F.array(o["spans"])).alias("runs")))[0]
+
+        start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{_SPANS}>").alias("runs"))
+        return F.aggregate(F.sequence(F.lit(0), run - 1), start, add_run, lambda state: F.flatten(state["runs"]))
+
+    return F.when(F.size(whole) > 0, F.transform(F.array(found), in_runs)[0]).otherwise(none)
 
 
 def span_list(spans: Column) -> Column:
@@ -97,7 +111,9 @@ class SecretLedger:
         current = F.array(*[F.lit(n) for n in self.names])
         wanted = F.filter("spans", lambda s: F.array_contains(current, F.concat_ws("@", s["kind"], s["version"])))
         found = self.entries().select("blob", wanted.alias("spans")).where(F.size("spans") > 0)
-        found = found.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+        found = found.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+        # Of equal neighbours one stays; distinct arrays of structs would compare all pairs.
+        found = found.withColumn("spans", F.filter("spans", lambda s, i: (i == 0) | (s != F.get("spans", i - 1))))
         spans = F.coalesce("spans", F.array().cast(_SPANS))
         return paths.join(found, "blob", "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 

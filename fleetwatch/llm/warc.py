@@ -24,6 +24,7 @@ from fleetwatch.session import ship_package
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 18
+MOST_TASKS = 20_000
 RECORD_SCHEMA = "record_id string, record_type string, target_uri string, date string, payload_digest string, refers_to string, payload_bytes bigint, payload binary"
 
 
@@ -133,9 +134,14 @@ class _Member:
         """The WARC header, or None if none starts here."""
         try:
             while b"\r\n\r\n" not in self.ready:
-                if len(self.ready) >= 5 and not self.ready.startswith(b"WARC/") or len(self.ready) > 1 << 20 or not self.fill():
+                if len(self.ready) >= 5 and not self.ready.startswith(b"WARC/"):
                     return None
-        except zlib.error:
+                if not self.fill():
+                    raise EOFError("an archive ends inside a header")
+        except (zlib.error, EOFError):
+            # Only what starts like a record is one; its header may be of any length.
+            if self.ready.startswith(b"WARC/"):
+                raise
             return None
         if not self.ready.startswith(b"WARC/"):
             return None
@@ -217,4 +223,5 @@ def read_warc(archives: DataFrame, split_bytes: int = 16 << 20, payload: bool =
 
     splits = archives.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes).cast("bigint"))).alias("start"))
     splits = splits.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
-    return splits.repartition("path", "start").mapInArrow(read, schema)
+    # The rows are few and the work behind them is large, so their number of partitions is given.
+    return splits.repartition(max(1, min(splits.count(), MOST_TASKS))).mapInArrow(read, schema)

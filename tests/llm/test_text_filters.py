@@ -1,11 +1,15 @@
 """Benchmark passages, languages, secrets and source mixes on small tables."""
 
+import random
+import re
+import time
+
 import pytest
 
 from fleetwatch.llm.decontamination import find_benchmark_words, is_contaminated
 from fleetwatch.llm.language_id import identify_language
 from fleetwatch.llm.mixing import mix_sources
-from fleetwatch.llm.secret_ledger import SecretLedger, span_list
+from fleetwatch.llm.secret_ledger import RULES, SecretLedger, span_list
 from fleetwatch.session import new_run_dir
 
 
@@ -33,9 +37,9 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 def test_language_of_odd_texts(spark, documents):
     labelled = spark.createDataFrame([("en", "the cat and the dog"), ("de", "die Katze und der Hund"), (None, "x"), ("en", None)], "lang string, text string")
-    rows = {1: None, 2: "", 3: "123 !?", 4: "the dog", 5: "der Hund", 6: "Жук", 7: "the cat " * 300_000}
+    rows = {1: None, 2: "", 3: "123 !?", 4: "the dog", 5: "der Hund", 6: "Жук", 7: "the cat " * 300_000, 8: "½ ² ①", 9: "Ⅷ"}
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_language(documents(rows), labelled).collect()}
-    assert [got[i] for i in (1, 2, 3)] == [("und", 0.0)] * 3
+    assert [got[i] for i in (1, 2, 3, 8, 9)] == [("und", 0.0)] * 5
     assert got[4][0] == got[7][0] == "en" and got[5][0] == "de" and got[6][0] in ("de", "en")
     assert all(0 <= score <= 1 for _, score in got.values())
     none = identify_language(documents({1: "words"}), labelled.where("lang = 'xx'")).first()
@@ -55,6 +59,21 @@ def test_secret_ledger_scans_contents_once(spark, documents):
     assert scan({}) == {}
 
 
+def test_secret_spans_equal_a_plain_scan(spark, documents):
+    # All credentials here are made up for the test.
+    draw = random.Random(1)
+    parts = ["token=", "Password: '", "api_key", " ", "é", "AKIA" + "Q7" * 9, "AKIAX ", "0123456789abcdef" * 2, "secret = abcdefgh", "x", "ab", ";", "-----BEGIN RSA PRIVATE KEY-----", "\n"]
+    rows = {i: "".join(draw.choice(parts) for _ in range(draw.randint(0, 60))) for i in range(200)}
+    rows[1000] = "".join(f"é {i:032x}" for i in range(100_000))
+    ledger = SecretLedger(spark, new_run_dir(spark, "ledger"))
+    began = time.monotonic()
+    got = {r["doc_id"]: r["s"] for r in ledger.scan(documents(rows), "doc_id").select("doc_id", span_list("spans").alias("s")).collect()}
+    assert time.monotonic() - began < 60
+    for i, text in rows.items():
+        found = [(m.start(), rank, m.end(), rule.kind) for rank, rule in enumerate(RULES) for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
+        assert got[i] == ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
 def test_mix_meets_its_targets(spark, prose):
     rows = [(i, prose(i % 50, i), None, "abcd"[i % 4] if i % 7 else None) for i in range(400)] + [(400, None, None, "a"), (401, prose(3000), None, "b"), (402, "one", None, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target string, source string")

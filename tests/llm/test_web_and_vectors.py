@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.llm import vector_join
 from fleetwatch.llm.url_filter import UrlRule, judge_urls
@@ -29,6 +30,13 @@ def test_archives_round_trip(spark, prose, split_bytes):
     assert read_warc(write_warc(pages.limit(0), new_run_dir(spark, "warc"))).count() == 0
 
 
+def test_long_urls_and_many_readers(spark):
+    pages = spark.createDataFrame([(i, "http://a/" + f"{i}," * (300_000 if i == 3 else 1), "text", "x", "y") for i in range(40)], PAGES)
+    got = read_warc(write_warc(pages, new_run_dir(spark, "warc")), 2000).select("record_id", "target_uri", F.spark_partition_id().alias("task")).collect()
+    assert {int(r["record_id"]): r["target_uri"] for r in got} == {r["page_id"]: r["url"] for r in pages.collect()}
+    assert len({r["task"] for r in got}) > 1
+
+
 def test_verdicts_by_rule_and_by_links(spark):
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">' for h in hosts)
     rows = [
