@@ -18,8 +18,9 @@ from fleetwatch.session import cut_lineage
 from fleetwatch import session
 from fleetwatch.operators import cohorts, features, quality, sampling, svm, windows
 from fleetwatch.operators.linear_svm import fit_linear_svms
-from fleetwatch.plans import fleet, holdout, rolling, scoring
-from fleetwatch.schema import DRIVE_DAYS_COLUMNS, HOLDOUT_FEATURES, HOLDOUT_IDS, ROLLING_ATTRIBUTES
+from fleetwatch.operators.separation import separation
+from fleetwatch.plans import fleet, holdout, rolling, scoring, selection
+from fleetwatch.schema import DRIVE_DAYS_COLUMNS, HOLDOUT_FEATURES, HOLDOUT_IDS, READING_COLUMNS, ROLLING_ATTRIBUTES
 from fleetwatch.sources import report_files, tables
 
 # The day the single-day examples look at.
@@ -101,6 +102,12 @@ def unknown_models(spark, data_dir):
 # Windows and labels ------------------------------------------------------
 
 
+def attribute_separation(spark, data_dir):
+    """Per model and reading, how well it tells drives about to fail from the rest."""
+    labelled = windows.horizon_labels(_filled(spark, data_dir))
+    return separation(labelled, READING_COLUMNS)
+
+
 def calendar(spark, data_dir):
     return windows.calendar(_dd(spark, data_dir))
 
@@ -331,6 +338,11 @@ def holdout_fleet_wide(spark, data_dir):
     return holdout.holdout_fleet_wide(cut_lineage(_examples(spark, data_dir)), gamma=HOLDOUT_GAMMA)
 
 
+def cross_validate_svm(spark, data_dir):
+    """Nine settings of C and gamma, tried out on the training drives alone."""
+    return selection.cross_validate(holdout.holdout_train_set(_dd(spark, data_dir)))
+
+
 def holdout_experiment_standardized(spark, data_dir):
     return holdout.holdout_totals(_examples(spark, data_dir), ["model"], gamma=HOLDOUT_GAMMA, standardize=True)
 
