@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.storage import written
+from fleetwatch.llm.storage import release_shuffles, written
+from fleetwatch.session import RunTable
 
 BUCKET_BITS = 20
+SLOT_BITS = 23
 _PLACE = ["id", "line_no"]
 
 
@@ -60,6 +62,17 @@ def _parity(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: F.when(here(w), bits.bitwiseXOR(bit(w))).otherwise(bits))
 
 
+def _may_be_in(places: DataFrame) -> Column:
+    """False for most places that are not among ``places``, by a table of fixed size."""
+    slot = F.shiftrightunsigned(F.xxhash64(*_PLACE), 64 - SLOT_BITS)
+    bits = places.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    table = bytearray(1 << SLOT_BITS - 3)
+    for r in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
+        table[(r["part"] - 1) * 4096 : r["part"] * 4096] = r["bits"]
+    byte = F.conv(F.hex(F.substr(F.lit(bytes(table)), F.shiftright(slot, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.call_function("shiftright", byte, slot.bitwiseAND(F.lit(7)).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, least_words: int = 1) -> DataFrame:
     """``(id, line_no)`` of every line that matches an earlier one.
 
@@ -80,31 +93,38 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
     short = F.transform(prefix, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
     sketch = [_parity(F.col("words"), 0).alias("bits0"), _parity(F.col("words"), 1).alias("bits1")]
-    keyed = written(words.select("id", "line_no", F.xxhash64("words").alias("name"), n.alias("n"), *sketch, short.alias("prefix")), "lines")
-    keyed = keyed.where(F.col("n") >= least_words)
+    lines = RunTable(words.select("id", "line_no", F.xxhash64("words").alias("name"), n.alias("n"), *sketch, short.alias("prefix")), "lines")
+    keyed = lines.read().where(F.col("n") >= least_words)
     first = F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "prefix")).alias("first")
     sets = written(keyed.groupBy("name").agg(first).select("first.*"), "line-sets")
+    names = written(keyed.select("name", *_PLACE), "line-names")
+    lines.remove()
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Pairs of places that share a prefix word and pass the filters on order, length, position and sketch."""
+        """Pairs of places that share a prefix word and pass the filters on order, length, position and sketch.
+
+        A later line with a negative position is done and left out. This is part of the last filter,
+        so that both sides of a self-join are read through one shuffle.
+        """
         x, y = later.alias("x"), earlier.alias("y")
         both = F.col("x.n") + F.col("y.n")
         least, most = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-        shared = F.least("x.pos", "y.pos") + F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
+        x_pos, y_pos = (F.when(F.col(p) < 0, -1 - F.col(p)).otherwise(F.col(p)) for p in ("x.pos", "y.pos"))
+        shared = F.least(x_pos, y_pos) + F.least(F.col("x.n") - x_pos, F.col("y.n") - y_pos)
         unlike = sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in ("bits0", "bits1"))
         before = (F.col("y.id") < F.col("x.id")) | ((F.col("y.id") == F.col("x.id")) & (F.col("y.line_no") < F.col("x.line_no")))
-        fits = (least * 100 >= most * percent) & (shared * (100 + percent) >= both * percent) & (unlike * (100 + percent) <= both * (100 - percent))
+        fits = (least * 100 >= most * percent) & F.when(F.col("x.pos") >= 0, shared * (100 + percent) >= both * percent).otherwise(False) & (unlike * (100 + percent) <= both * (100 - percent))
         pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & before & fits)
         return pairs.select(*[F.col(f"x.{c}").alias(c) for c in _PLACE], *[F.col(f"y.{c}").alias(f"other_{c}") for c in _PLACE]).distinct()
 
     def matching(pairs: DataFrame) -> DataFrame:
         """Places of the ``pairs`` whose lines are similar enough to the other one."""
         pairs = written(pairs, "line-pairs")
-        others = pairs.select(*[F.col(f"other_{c}").alias(c) for c in _PLACE])
-        wanted = pairs.select(*_PLACE).union(others).groupBy("id").agg(F.collect_set("line_no").alias("wanted"))
-        texts = d.join(wanted, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line_no"))
-        texts = texts.select("id", "line_no", F.get("lines", F.col("line_no")).alias("line"))
-        texts = written(texts.where("line is not null").select(*_PLACE, F.array_distinct(_words(F.col("line"))).alias("words")), "line-words")
+        wanted = pairs.select(*_PLACE).union(pairs.select(*[F.col(f"other_{c}").alias(c) for c in _PLACE])).distinct()
+        # Most lines are in no pair and are told apart before anything is shuffled.
+        texts = d.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(_may_be_in(wanted))
+        texts = texts.select(*_PLACE, F.array_distinct(_words(F.col("line"))).alias("words")).join(wanted, _PLACE, "left_semi")
+        texts = written(texts.distinct(), "line-words")
         other = texts.select(*[F.col(c).alias(f"other_{c}") for c in _PLACE], F.col("words").alias("other_words"))
         compared = pairs.join(texts, _PLACE).join(other, [f"other_{c}" for c in _PLACE])
         common = F.size(F.array_intersect("words", "other_words"))
@@ -113,14 +133,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # A shorter line matches none but equal sets, which have the same name.
     searched = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
-    buckets = searched.select("id", "line_no", "n", "bits0", "bits1", F.posexplode("prefix").alias("pos", "word"))
+    columns = ["id", "line_no", "n", "bits0", "bits1"]
+    # Dealt by word once, for the first lines as well as for the join with them.
+    buckets = searched.select(*columns, F.posexplode("prefix").alias("pos", "word")).repartition("word")
     # Most lines of a large group match the first line that has one of their words, and are then done.
     heads = buckets.groupBy("word").agg(F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "pos")).alias("head")).select("word", "head.*")
     found = matching(candidates(buckets, heads))
-    found = found.union(matching(candidates(buckets.join(found, _PLACE, "left_anti"), buckets)))
+    release_shuffles(docs.sparkSession)
+    rest = searched.join(found.withColumn("done", F.lit(True)), _PLACE, "left").select(*columns, "done", F.posexplode("prefix").alias("pos", "word"))
+    rest = rest.select(*columns, "word", F.when(F.col("done"), -1 - F.col("pos")).otherwise(F.col("pos")).alias("pos"))
+    found = found.union(matching(candidates(rest, rest)))
+    release_shuffles(docs.sparkSession)
 
     matched = found.withColumn("matched", F.lit(True))
-    names = keyed.select("name", *_PLACE)
     firsts = names.groupBy("name").agg(F.min(F.struct(*_PLACE)).alias("first")).select("name", "first.*").join(matched, _PLACE, "left")
     firsts = firsts.select("name", F.struct(*_PLACE).alias("first"), "matched")
     gone = names.join(firsts, "name").where(F.col("matched") | (F.struct(*_PLACE) > F.col("first")))
