@@ -354,6 +354,10 @@ def score_by_model(spark, data_dir):
     return scoring.score_by_model(_dd(spark, data_dir), tables.svm_classifiers(spark, data_dir))
 
 
+def failure_lead_times(spark, data_dir):
+    return scoring.failure_lead_times(_dd(spark, data_dir), tables.svm_classifiers(spark, data_dir))
+
+
 def score_by_day(spark, data_dir):
     return scoring.score_by_day(_dd(spark, data_dir), tables.svm_classifiers(spark, data_dir))
 
