@@ -34,6 +34,8 @@ BUCKET_BITS = 20
 SLOT_BITS = 23
 #: Lines of more words have a sketch of 128 bits.
 LONG = 80
+#: A line is held against the first line of so many of its prefix words, the most frequent ones.
+HEADS = 4
 _PLACE = ["id", "line_no"]
 _LINES = "id {id}, line_no int, name bigint, name2 bigint, n int, bits0 bigint, bits1 bigint, prefix array<int>"
 
@@ -115,10 +117,10 @@ def _hashes(line: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), ""), lambda w: F.xxhash64(w)))
 
 
-def _may_be_in(places: DataFrame) -> Column:
-    """False for most places that are not among ``places``, by a table of fixed size."""
-    slot = F.shiftrightunsigned(F.xxhash64(*_PLACE), 64 - SLOT_BITS)
-    bits = places.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+def _may_be_in(keys: DataFrame) -> Column:
+    """False for most rows whose key is not among ``keys``, by a table of fixed size."""
+    slot = F.shiftrightunsigned(F.xxhash64(*keys.columns), 64 - SLOT_BITS)
+    bits = keys.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
     table = bytearray(1 << SLOT_BITS - 3)
     for r in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
         table[(r["part"] - 1) * 4096 : r["part"] * 4096] = r["bits"]
@@ -186,9 +188,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A shorter line matches none but equal sets, which have the same name.
     searched = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
     columns = ["id", "line_no", "n", "bits0", "bits1"]
-    # Dealt by word once, for the first lines as well as for the join with them.
-    buckets = searched.select(*columns, F.posexplode("prefix").alias("pos", "word")).repartition("word")
     # Most lines of a large group match the first line that has one of their words, and are then done.
+    # A group's lines share their frequent prefix words; the rare ones are often a line's own.
+    buckets = searched.select(*columns, F.posexplode("prefix").alias("pos", "word"), F.size("prefix").alias("length"))
+    # Dealt by word once, for the first lines as well as for the join with them.
+    buckets = buckets.where(F.col("pos") >= F.col("length") - HEADS).drop("length").repartition("word")
     heads = buckets.groupBy("word").agg(F.min(F.struct("id", "line_no", "n", "bits0", "bits1", "pos")).alias("head")).select("word", "head.*")
     found = matching(candidates(buckets, heads))
     release_shuffles(spark)
@@ -223,8 +227,12 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Every row stays, if need be with an empty text; a null text stays null and has no lines.
     """
-    gone = repeated_lines(docs, id_col, text_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    joined = docs.join(gone, F.col(id_col) == F.col("_id"), "left")
+    gone = repeated_lines(docs, id_col, text_col, **options).groupBy(id_col).agg(F.collect_set("line_no").alias("_gone"))
+    gone = written(gone, "removed-lines")
+    # Texts that lose nothing need not be shuffled.
+    touched = F.coalesce(_may_be_in(gone.select(id_col)), F.lit(False))
+    joined = docs.where(touched).join(gone.withColumnRenamed(id_col, "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    joined = joined.unionByName(docs.where(~touched).withColumn("_gone", F.lit(None).cast("array<int>")))
     n_lines = F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0))
     # Rows that share an id may have fewer lines than another one of them.
     n_removed = F.when(F.col("_gone").isNull() | F.col(text_col).isNull(), 0).otherwise(F.size(F.filter("_gone", lambda i: i < F.col("_n"))))
