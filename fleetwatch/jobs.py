@@ -245,6 +245,15 @@ def rejected_report_lines(spark, data_dir):
     return spark.read.parquet(quarantine)
 
 
+def site_alarm_report(spark, data_dir):
+    """Ingest the report files, setting refused lines aside, and write the daily report of every site."""
+    folder = session.new_run_dir(spark, "site-report")
+    telemetry, _ = ingest_reports(spark, data_dir, folder)
+    report = scoring.site_alarm_report(spark.read.parquet(telemetry), tables.svm_classifiers(spark, data_dir))
+    report.write.parquet(os.path.join(folder, "report"))
+    return spark.read.parquet(os.path.join(folder, "report"))
+
+
 # Splits and samples ------------------------------------------------------
 
 

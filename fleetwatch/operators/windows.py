@@ -99,6 +99,16 @@ def horizon_labels(df: DataFrame, days: int = 7, keys=DRIVE_KEY, col: str = "lab
     return df.withColumn(col, F.max(F.coalesce(F.col("failure"), F.lit(0))).over(w).cast("int"))
 
 
+def failing_dates(df: DataFrame, days: int = 7, keys=DRIVE_KEY) -> DataFrame:
+    """Each drive's dates from ``days`` before a failure to the failure itself, once each.
+
+    These are the dates whose records :func:`horizon_labels` labels 1. Only failures are
+    read for them, so the table is small next to the reports.
+    """
+    failures = df.filter(F.col("failure") == 1).select(*keys, F.col("date").alias("__failed"))
+    return failures.select(*keys, F.explode(F.sequence(F.date_sub("__failed", days), F.col("__failed"))).alias("date")).distinct()
+
+
 def class_counts(windows: DataFrame, keys=DRIVE_KEY) -> DataFrame:
     """Per day: window rows of drives labelled 1 and of drives labelled 0.
 

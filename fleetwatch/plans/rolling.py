@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.session import cut_lineage
+from fleetwatch.functions.keys import null_safe_on
 from fleetwatch.operators.features import feature_vector, fill_missing, first_differences
 from fleetwatch.operators.kmeans import cluster_by_group
 from fleetwatch.operators.metrics import confusion_counts, detection_rates, total_counts
 from fleetwatch.operators.sampling import DEFAULT_SEED, sample_fraction
 from fleetwatch.operators.svm import DEFAULT_C, fit_svm_by_key, score
-from fleetwatch.operators.windows import eligible_days, expand_windows, horizon_labels, with_trailing_label
+from fleetwatch.operators.windows import eligible_days, expand_windows, failing_dates, horizon_labels, with_trailing_label
 from fleetwatch.schema import DRIVE_KEY, ROLLING_ATTRIBUTES, ROLLING_FEATURES
 
 FEATURE_COLUMNS = ROLLING_FEATURES
@@ -53,14 +54,18 @@ def _eligible(df: DataFrame, days: int) -> DataFrame:
 
 
 def daily_failure_counts(df: DataFrame, days: int = 7, horizon: int = 7, keys=DRIVE_KEY) -> DataFrame:
-    """Per eligible day: that day's records whose drive fails within ``horizon`` days, and the rest."""
-    base = fill_missing(df.select(*keys, "date", "failure"))
-    lab = horizon_labels(base, horizon, keys)
-    rows = lab.join(_eligible(df, days), lab["date"] == F.col("day"), "inner")
-    return rows.groupBy("day").agg(
-        F.coalesce(F.sum(F.when(F.col("label") == 1, 1).otherwise(0)), F.lit(0)).cast("bigint").alias("n_failed"),
-        F.coalesce(F.sum(F.when(F.col("label") == 0, 1).otherwise(0)), F.lit(0)).cast("bigint").alias("n_good"),
-    )
+    """Per eligible day: that day's records whose drive fails within ``horizon`` days, and the rest.
+
+    All records are counted by date before anything is shuffled; only those on a
+    failing drive's last dates are told apart, by a join with these dates.
+    """
+    rows = df.select(*keys, "date")
+    failing = failing_dates(df, horizon, keys)
+    n_failed = rows.join(failing, null_safe_on(rows, failing, [*keys, "date"]), "left_semi").groupBy("date").agg(F.count(F.lit(1)).alias("n_failed"))
+    counts = rows.groupBy("date").agg(F.count(F.lit(1)).alias("n")).join(n_failed, "date", "left")
+    counts = counts.join(_eligible(df, days), F.col("date") == F.col("day"))
+    n_failed = F.coalesce("n_failed", F.lit(0))
+    return counts.select("day", n_failed.alias("n_failed"), (F.col("n") - n_failed).alias("n_good"))
 
 
 def rolling_test_set(df: DataFrame, days: int = 7, horizon: int = 7, keys=DRIVE_KEY) -> DataFrame:
