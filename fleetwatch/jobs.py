@@ -367,6 +367,11 @@ def failure_lead_times(spark, data_dir):
     return scoring.failure_lead_times(_dd(spark, data_dir), tables.svm_classifiers(spark, data_dir))
 
 
+def alarm_episodes(spark, data_dir):
+    """Episodes of alarms by the stored classifiers of drive models, to count needless replacements."""
+    return scoring.alarm_episodes(merge_drive_days(spark, data_dir), tables.svm_classifiers(spark, data_dir))
+
+
 def score_by_day(spark, data_dir):
     return scoring.score_by_day(_dd(spark, data_dir), tables.svm_classifiers(spark, data_dir))
 
