@@ -18,13 +18,13 @@ RAW = [c for c in READING_COLUMNS if c.endswith("_raw")]
 def merge_reports(df: DataFrame, keys=DRIVE_KEY, version_col: str = "ingested_at") -> DataFrame:
     """One current row per drive and date: the latest ``ingested_at`` wins.
 
-    Adds ``n_versions``, the input rows for that drive and date. ``max_by``
-    aggregates partially, so repeats collapse before the shuffle.
+    Adds ``n_versions``, the input rows for that drive and date. The keys come from the
+    grouping, so what follows by drive needs no other shuffle.
     """
     cols = df.columns
     latest = F.max_by(F.struct(*cols), F.col(version_col)).alias("__row")
     merged = df.groupBy(*keys, "date").agg(latest, F.count(F.lit(1)).alias("n_versions"))
-    return merged.select(*[F.col("__row")[c].alias(c) for c in cols], "n_versions")
+    return merged.select(*[F.col(c) if c in (*keys, "date") else F.col("__row")[c].alias(c) for c in cols], "n_versions")
 
 
 def duplicate_reports(df: DataFrame, keys=DRIVE_KEY) -> DataFrame:
