@@ -15,7 +15,7 @@ def telemetry(spark, monkeypatch):
     monkeypatch.setattr(keys.by_drive, "__defaults__", (keys.DRIVE_KEY, 20))
 
 
-@pytest.mark.parametrize("job", ["daily_feature_table", "drive_lifetimes", "latest_drive_snapshot", "merge_drive_days", "alarm_episodes"])
+@pytest.mark.parametrize("job", ["daily_feature_table", "drive_lifetimes", "latest_drive_snapshot", "merge_drive_days", "alarm_episodes", "last_records", "order_history", "first_differences"])
 def test_partitions_grow_in_number(spark, telemetry, monkeypatch, job):
     plans = []
     real = keys.by_drive
