@@ -1,9 +1,10 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetwatch import jobs
 from fleetwatch.operators.kernel import kernel_sums
 from fleetwatch.operators.smo import kkt_violation
-from fleetwatch.operators.svm import fit_svm_by_key
+from fleetwatch.operators.svm import _sized, fit_svm_by_key
 
 
 def test_every_model_is_fitted_to_tolerance(spark, data_root):
@@ -41,6 +42,12 @@ def test_groups_too_large_for_a_task_get_the_same_classifier(spark):
         assert np.allclose(a, b, atol=3e-3)
 
 
+def test_kernel_features_lie_in_even_partitions(spark):
+    uneven = spark.range(50_000).repartition(40, F.lit(1))
+    sizes = _sized(uneven, 50_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 3 and max(r["count"] for r in sizes) < 20_000
+
+
 def test_approximate_fit_of_the_largest_group(spark, data_root):
     (fit,) = jobs.fit_svm_large_group_approx(spark, f"{data_root}/sf0.001").collect()
     assert fit["n_train"] > 0 and len(fit["support"]) <= 500
