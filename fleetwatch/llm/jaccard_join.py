@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm.buckets import SIGNED, combined, shared_buckets
 from fleetwatch.llm.components import components
-from fleetwatch.llm.storage import written
+from fleetwatch.llm.storage import release_shuffles, written
 from fleetwatch.llm.tokens import SPACED, mix, windows, words
 from fleetwatch.session import ship_package
 
@@ -222,6 +222,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     signed = d.where("id is not null").select("text").mapInArrow(_sign(length, percent), SIGNED)
     shared = written(shared_buckets(signed), "set-buckets")
+    # The signatures' shuffle is larger than the texts; its files must not lie beside those of the steps below.
+    release_shuffles(docs.sparkSession)
 
     # Every two sets of a bucket meet in the group of the bucket's least set.
     heads = shared.groupBy("sig").agg(F.min("name").alias("head"))
