@@ -1,10 +1,14 @@
 """Physical plans: pushed filters, no nested-loop joins, one shuffle for per-drive windows."""
 
+import datetime
 import os
 
 import pytest
 
 from fleetwatch import jobs
+from fleetwatch.operators.metrics import confusion_counts
+from fleetwatch.plans.rolling import counted_test_set
+from fleetwatch.schema import ROLLING_ATTRIBUTES
 
 
 def _plan(df):
@@ -36,3 +40,13 @@ def test_per_drive_work_shuffles_once(spark, small, name):
 
 def test_top_k_is_a_group_limit(spark, small):
     assert "WindowGroupLimit" in _plan(jobs.last_records(spark, small))
+
+
+def test_equal_test_records_are_scored_once(spark):
+    day = datetime.date(2025, 1, 1)
+    rows = [(f"d{i}", "m", day + datetime.timedelta(t), None, int(i == 0 and t == 2), *[5] * len(ROLLING_ATTRIBUTES)) for i in range(6) for t in range(3)]
+    columns = "serial_number string, model string, date date, ingested_at timestamp, failure int, " + ", ".join(f"{c} bigint" for c in ROLLING_ATTRIBUTES)
+    found = counted_test_set(spark.createDataFrame(rows, columns)).collect()
+    assert sorted((r.day.day, r.label, r.times) for r in found) == [(2, 0, 5), (2, 1, 1), (3, 0, 5), (3, 1, 1)]
+    scored = spark.createDataFrame([(1, 1, 2), (1, 0, 3), (0, 1, 4), (0, 0, 5)], "label int, prediction int, times bigint")
+    assert tuple(confusion_counts(scored, [], "times").first()) == (2, 5, 4, 9)
