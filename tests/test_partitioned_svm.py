@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from fleetwatch import jobs
-from fleetwatch.operators.kernel import kernel_sums
+from fleetwatch.operators.kernel import _shared_parts, kernel_sums
 from fleetwatch.operators.partitioned_svm import decide, fit_svm_partitioned
 from fleetwatch.operators.smo import decision_values, fit_rbf_svc, kkt_violation
+from fleetwatch.plans.holdout import holdout_fleet_wide
 from fleetwatch.session import shared_dir
 
 SCHEMA = "label int, features array<double>"
@@ -68,3 +69,20 @@ def test_fleet_wide_study_equals_one_task(spark, data_root):
     assert (got.n_failed, got.n_good) == ((y == 1).sum(), (y == 0).sum())
     close = (np.abs(d) <= 1e-3).sum()
     assert abs(got.tp - ((d > 0) & (y == 1)).sum()) <= close and abs(got.fp - ((d > 0) & (y == 0)).sum()) <= close
+
+
+def test_sums_over_parts_that_no_single_feature_tells_apart():
+    rng = np.random.default_rng(8)
+    x, v = (rng.integers(0, 10, (n, 2)) * 1000.0 + rng.normal(size=(n, 2)) for n in (2000, 3000))
+    coef = rng.normal(size=3000)
+    assert sum(len(a) * len(b) for a, b in _shared_parts(x, v, 30.0)) < 2000 * 3000 / 50
+    want = np.exp(-0.1 * ((x[:, None] - v) ** 2).sum(axis=2)) @ coef
+    assert np.allclose(kernel_sums(x, v, coef, 0.1), want, rtol=0, atol=1e-12)
+
+
+def test_fleet_wide_study_in_one_task_and_over_partitions(spark, data_root):
+    examples = jobs._examples(spark, f"{data_root}/sf0.001").cache()
+    n = examples.where("side = 'train'").count()
+    one, spread = (holdout_fleet_wide(examples, gamma=1 / 14, most_examples=most).first() for most in (n, n - 1))
+    assert (one.n_failed, one.n_good) == (spread.n_failed, spread.n_good)
+    assert abs(one.tp - spread.tp) <= 1 and abs(one.fp - spread.fp) <= 1
