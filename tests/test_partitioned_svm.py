@@ -80,9 +80,10 @@ def test_sums_over_parts_that_no_single_feature_tells_apart():
     assert np.allclose(kernel_sums(x, v, coef, 0.1), want, rtol=0, atol=1e-12)
 
 
-def test_fleet_wide_study_in_one_task_and_over_partitions(spark, data_root):
-    examples = jobs._examples(spark, f"{data_root}/sf0.001").cache()
-    n = examples.where("side = 'train'").count()
-    one, spread = (holdout_fleet_wide(examples, gamma=1 / 14, most_examples=most).first() for most in (n, n - 1))
-    assert (one.n_failed, one.n_good) == (spread.n_failed, spread.n_good)
+def test_fleet_wide_study_in_one_task_and_over_partitions(spark):
+    x = np.random.default_rng(9).normal(size=(300, 2))
+    rows = [("train" if i < 200 else "test", int(v.sum() > 0), v.tolist()) for i, v in enumerate(x)]
+    examples = spark.createDataFrame(rows, "side string, label int, features array<double>")
+    one, spread = (holdout_fleet_wide(examples, gamma=0.5, most_examples=most).first() for most in (200, 199))
+    assert one.n_failed + one.n_good == 100 and (one.n_failed, one.n_good) == (spread.n_failed, spread.n_good)
     assert abs(one.tp - spread.tp) <= 1 and abs(one.fp - spread.fp) <= 1
